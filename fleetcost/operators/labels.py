@@ -7,10 +7,15 @@ not the longest keyword, and a matching rule with an empty target still wins.
 
 The rule sheet is a small dimension, so its rules are compiled into one
 CASE expression over the description. Facts are never shuffled for labelling:
-each row is labelled where it is read, inside generated code, and the CASE
-stops at the first matching rule. The sheet's size is checked; beyond one
-chunk the rules are split into ordered chunks whose first hits are combined
-in order, which gives the same first match.
+each row is labelled where it is read, and the CASE stops at the first
+matching rule. The sheet's size is checked; beyond one chunk the rules are
+split into ordered chunks whose first hits are combined in order, which gives
+the same first match.
+
+The normalised description is bound once per row as a lambda variable and
+the CASE tests that variable. Written as a plain column, the optimizer would
+copy the normalising regular expression into every rule's test whenever a
+filter on the label is pushed below the projection, running it once per rule.
 """
 
 from __future__ import annotations
@@ -74,6 +79,14 @@ class KeywordRules:
         """One boolean per rule: does the rule occur in ``text``."""
         return [F.coalesce(text.contains(F.lit(needle)), F.lit(False)) for _, needle, _, _ in self.rules]
 
+    def on_normalized(self, description: Column | str, build) -> Column:
+        """Evaluate ``build(text)`` with the normalised description computed once per row."""
+        return F.transform(F.array(normalize_text(description)), build)[0]
+
+    def rule_order_of(self, description: Column | str = "job_description") -> Column:
+        """rule_order of the first rule matching the description; null when none matches."""
+        return self.on_normalized(description, self.first_rule_order)
+
 
 def with_normalized_text(df: DataFrame, description: str = "job_description", name: str = "_text") -> DataFrame:
     """Add the normalised description once per row, so every rule tests the same value.
@@ -86,13 +99,13 @@ def with_normalized_text(df: DataFrame, description: str = "job_description", na
 
 def apply_keyword_rules(df: DataFrame, rules: KeywordRules, description: str = "job_description") -> DataFrame:
     """Add rule_order, subsystem and system from the first matching keyword rule."""
-    labelled = with_normalized_text(df, description).withColumn("rule_order", rules.first_rule_order(F.col("_text")))
+    labelled = df.withColumn("rule_order", rules.rule_order_of(description))
     return labelled.withColumns(
         {
             "subsystem": rules.label_of(F.col("rule_order"), "subsystem"),
             "system": rules.label_of(F.col("rule_order"), "system"),
         }
-    ).drop("_text")
+    )
 
 
 def keyword_classify(work_orders: DataFrame, keyword_rules: DataFrame) -> DataFrame:
@@ -121,57 +134,60 @@ def lookup_classify(work_orders: DataFrame, subsystem_lookup: DataFrame) -> Data
     return lookup_join(versions, subsystem_lookup).select(ORDER_KEY, VERSION_TS, "job_code", "subsystem", "system")
 
 
-def choose_labels(df: DataFrame, keyword_rules: DataFrame, subsystem_lookup: DataFrame) -> DataFrame:
+def choose_labels(
+    df: DataFrame, keyword_rules: DataFrame, subsystem_lookup: DataFrame, also: dict[str, Column] | None = None
+) -> tuple[DataFrame, dict]:
     """Label ``df`` by keyword rules, or by job-code lookup when the rules label no row.
 
-    The choice is made once for the whole table by one probe that stops at
-    the first labelled row. Adds subsystem, system and label_source; fails
-    when neither source labels any row.
+    The choice is made once for the whole table by one aggregation over the
+    keyword labels; ``also`` adds further table-wide aggregates to that same
+    pass, and their values are returned beside the labelled table. Adds
+    subsystem, system and label_source; fails when neither source labels any row.
     """
     rules = KeywordRules(keyword_rules)
     by_keyword = apply_keyword_rules(df, rules).drop("rule_order")
-    if not by_keyword.where(F.col("subsystem").isNotNull()).isEmpty():
-        return by_keyword.withColumn("label_source", F.lit("keyword"))
+    aggs = [F.bool_or(F.col("subsystem").isNotNull()).alias("_any_label")]
+    aggs += [c.alias(name) for name, c in (also or {}).items()]
+    facts = by_keyword.agg(*aggs).first().asDict()
+    if facts.pop("_any_label"):
+        return by_keyword.withColumn("label_source", F.lit("keyword")), facts
     by_lookup = lookup_join(df, subsystem_lookup)
     if by_lookup.where(F.col("subsystem").isNotNull()).isEmpty():
         raise ValueError("no work order got a subsystem from keyword rules or the job-code lookup")
-    return by_lookup.withColumn("label_source", F.lit("lookup"))
+    return by_lookup.withColumn("label_source", F.lit("lookup")), facts
 
 
 def label_subsystems(work_orders: DataFrame, keyword_rules: DataFrame, subsystem_lookup: DataFrame) -> DataFrame:
     versions = distinct_versions(work_orders.select(ORDER_KEY, VERSION_TS, "job_description", "job_code"))
-    labelled = choose_labels(versions, keyword_rules, subsystem_lookup)
+    labelled, _ = choose_labels(versions, keyword_rules, subsystem_lookup)
     return labelled.select(ORDER_KEY, VERSION_TS, "subsystem", F.col("label_source").alias("source"))
 
 
 def keyword_rule_coverage(work_orders: DataFrame, keyword_rules: DataFrame) -> DataFrame:
     """Per rule: current orders it matches, orders it labels, and whether it is shadowed.
 
-    All counts come from one global aggregation of per-rule flags (partial
-    counts per task, a single tiny merge); no row is exploded per rule.
+    Each order emits one (rule, won) pair per rule it matches; a partial
+    aggregation per task reduces those to one row per rule before the
+    shuffle, so the exchange carries at most rules x tasks rows.
     """
     rules = KeywordRules(keyword_rules)
     current = with_normalized_text(current_versions(work_orders, ["job_description"]))
     text = F.col("_text")
     first = rules.first_rule_order(text)
-    flagged = current.select(first.alias("_first"), *[m.alias(f"_m{i}") for i, m in enumerate(rules.matches(text))])
-    aggs = [F.lit(0).alias("_none")]
-    for i, (order, _, _, _) in enumerate(rules.rules):
-        aggs.append(F.count_if(F.col(f"_m{i}")).alias(f"m_{order}"))
-        aggs.append(F.count_if(F.col("_first") == order).alias(f"w_{order}"))
-    counts = flagged.agg(*aggs)
-    stacked = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(order).alias("rule_order"), F.col(f"m_{order}").alias("matches"), F.col(f"w_{order}").alias("wins"))
-                    for order, _, _, _ in rules.rules
-                ]
-                or [F.struct(F.lit(None).cast("int").alias("rule_order"), F.lit(0).cast("bigint").alias("matches"), F.lit(0).cast("bigint").alias("wins"))]
-            )
-        )
-    ).where(F.col("rule_order").isNotNull())
-    out = keyword_rules.select("rule_order", "keyword", "subsystem").join(stacked, "rule_order", "left")
+    hits = F.array(
+        *[
+            F.when(text.contains(F.lit(needle)), F.struct(F.lit(order).alias("rule_order"), F.lit(order).alias("_order")))
+            for order, needle, _, _ in rules.rules
+        ]
+        or [F.lit(None).cast("struct<rule_order:int,_order:int>")]
+    )
+    pairs = (
+        current.select(first.alias("_first"), F.explode(hits).alias("_hit"))
+        .where(F.col("_hit").isNotNull())
+        .select(F.col("_hit.rule_order").alias("rule_order"), (F.col("_hit._order") == F.col("_first")).alias("_won"))
+    )
+    counts = pairs.groupBy("rule_order").agg(F.count("*").alias("matches"), F.count_if("_won").alias("wins"))
+    out = keyword_rules.select("rule_order", "keyword", "subsystem").join(counts, "rule_order", "left")
     return out.select(
         "rule_order",
         "keyword",
@@ -188,11 +204,16 @@ def unmatched_descriptions(work_orders: DataFrame, keyword_rules: DataFrame, top
     bounded top-k per partition and merges those, never sorting all groups.
     """
     rules = KeywordRules(keyword_rules)
-    current = with_normalized_text(current_versions(work_orders, ["job_description", *RAW_COSTS]))
-    text = F.col("_text")
-    unmatched = current.where(F.col("job_description").isNotNull()).select(
-        text.alias("description"), rules.first_rule_order(text).alias("_rule"), _raw_total().alias("_total")
-    ).where(F.col("_rule").isNull())
+    current = current_versions(work_orders, ["job_description", *RAW_COSTS])
+    probe = rules.on_normalized(
+        "job_description", lambda t: F.struct(t.alias("description"), rules.first_rule_order(t).alias("rule"))
+    )
+    unmatched = (
+        current.where(F.col("job_description").isNotNull())
+        .select(probe.alias("_p"), _raw_total().alias("_total"))
+        .select(F.col("_p.description").alias("description"), F.col("_p.rule").alias("_rule"), "_total")
+        .where(F.col("_rule").isNull())
+    )
     groups = unmatched.groupBy("description").agg(F.count("*").alias("orders"), F.sum("_total").alias("total_cost"))
     ranked = groups.orderBy(F.desc("orders"), F.asc("description")).limit(top)
     from pyspark.sql import Window

@@ -41,15 +41,18 @@ def prepare_work_orders(
     table when the rules label nothing. Mileage is the bus's latest yearly
     reading. Age is the whole days since the earliest event date of the table,
     divided by 30.44 and floored; it measures time since the data began. That
-    earliest date is one scalar, found by one aggregation, so no row is ever
-    paired with a global value through a join. Rows without a subsystem stay.
+    earliest date is one scalar, found in the same aggregation that chooses
+    the label source, so no row is ever paired with a global value through a
+    join. Rows without a subsystem stay.
     """
     require_columns(work_orders)
     current = current_versions(work_orders)
-    labelled = choose_labels(current, keyword_rules, subsystem_lookup)
+    labelled, facts = choose_labels(
+        current, keyword_rules, subsystem_lookup, also={"first_ts": F.min("job_open_date")}
+    )
     split = split_costs(labelled).withColumn("event_ts", F.col("job_open_date"))
     with_mileage = latest_mileage(split, distance_driven)
-    first_ts = current.agg(F.min("job_open_date")).first()[0]
+    first_ts = facts["first_ts"]
     if first_ts is None:
         age = F.lit(None).cast("int")
     else:
