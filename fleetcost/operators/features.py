@@ -1,10 +1,13 @@
 """Per-series model inputs: tree features, splits, sequences, scalers and the training plan.
 
 All per-row features of a series come from one window specification
-(partitioned by subsystem, ordered by event time and row id), so lags,
+(partitioned by series, ordered by event time and row id), so lags,
 rolling frames and positions plan as one exchange, one sort and one window
-pass. Rolling frames are bounded row frames (at most six rows), so the
-window operator streams through a series instead of buffering it.
+pass. Rolling frames are bounded row frames (at most six rows). A series
+too large for one task is cut into time chunks, each with a halo of the six
+rows before it (see ``series.framed_series``), so the same windows run in
+parallel over chunks. Series sizes come from partial aggregations joined
+back, never from a window over a whole series.
 """
 
 from __future__ import annotations
@@ -14,19 +17,10 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import age_group, month_cos, month_sin, sequence_adequacy, whole_days
 from fleetcost.operators.history import dated_series, load_cost_history
+from fleetcost.operators.series import frame_window, framed_series, own_rows, position, series_sizes
 from fleetcost.operators.work_orders import COST_PARTS
 
 
-
-def series_window():
-    """All rows of one series."""
-    return Window.partitionBy("subsystem")
-
-
-def ordered_window():
-    """Rows of one series in event-time order, ties broken by row id."""
-    return series_window().orderBy("event_ts", "row_id")
-
 LAGS = (1, 2, 3, 6)
 ROLLING = (3, 6)
 SEQUENCE_LENGTH = 6
@@ -53,10 +47,10 @@ SEQUENCE_FEATURES = [*COST_PARTS, "age_months", "mileage_km", "month", "days_sin
 
 
 def _frame(k: int):
-    return ordered_window().rowsBetween(1 - k, 0)
+    return frame_window().rowsBetween(1 - k, 0)
 
 
-def build_features(series_rows: DataFrame) -> DataFrame:
+def build_features(series_rows: DataFrame, chunked: bool | None = None) -> DataFrame:
     """The 34 tree inputs and the label for every row of every series.
 
     ``series_rows`` holds row_id, event_ts, subsystem, the four cost parts,
@@ -79,28 +73,30 @@ def build_features(series_rows: DataFrame) -> DataFrame:
             "total_cost": F.col("pm_labour_cost") + F.col("pm_parts_cost") + F.col("cm_labour_cost") + F.col("cm_parts_cost"),
         }
     )
+    base = framed_series(base, halo=max(LAGS), chunked=chunked)
+    w = frame_window()
     month = F.month("event_ts")
     cols: dict[str, Column] = {
-        "step": (F.row_number().over(ordered_window()) - 1).cast("int"),
-        "mileage_change": F.coalesce(F.col("_raw_mileage") - F.lag("_raw_mileage", 1).over(ordered_window()), zero),
+        "step": position().cast("int"),
+        "mileage_change": F.coalesce(F.col("_raw_mileage") - F.lag("_raw_mileage", 1).over(w), zero),
         "age_group": age_group("age_months"),
         "month": month,
         "quarter": F.quarter("event_ts"),
         "year": F.year("event_ts"),
         "day_of_year": F.dayofyear("event_ts"),
-        "days_since_start": whole_days(F.first("event_ts").over(ordered_window().rowsBetween(Window.unboundedPreceding, 0)), "event_ts").cast("int"),
+        "days_since_start": whole_days("_start", "event_ts").cast("int"),
         "month_sin": month_sin(month),
         "month_cos": month_cos(month),
     }
     for name, src in (("total", "total_cost"), ("pm", "_pm"), ("cm", "_cm")):
         for k in LAGS:
-            cols[f"{name}_cost_lag_{k}"] = F.coalesce(F.lag(src, k).over(ordered_window()), zero)
+            cols[f"{name}_cost_lag_{k}"] = F.coalesce(F.lag(src, k).over(w), zero)
     for k in ROLLING:
         cols[f"total_cost_rolling_mean_{k}"] = F.avg("total_cost").over(_frame(k))
         cols[f"total_cost_rolling_std_{k}"] = F.coalesce(F.stddev_samp("total_cost").over(_frame(k)), zero)
         cols[f"total_cost_rolling_max_{k}"] = F.max("total_cost").over(_frame(k))
-    cols["had_cost_last_month"] = F.when(F.lag("total_cost", 1).over(ordered_window()) > 0, 1).otherwise(0).cast("int")
-    out = base.withColumns(cols)
+    cols["had_cost_last_month"] = F.when(F.lag("total_cost", 1).over(w) > 0, 1).otherwise(0).cast("int")
+    out = own_rows(base.withColumns(cols))
     return out.select("row_id", "subsystem", "step", "event_ts", *TREE_FEATURES, "total_cost")
 
 
@@ -115,26 +111,35 @@ def test_rows(n: Column) -> Column:
 
 
 def train_test_split(features: DataFrame) -> DataFrame:
-    """Mark each series' last rows 'test' and the rest 'train', by step; no shuffling of rows."""
-    n = F.count("*").over(series_window())
-    return features.withColumn("_n", n).withColumn(
-        "split", F.when(F.col("step") >= F.col("_n") - test_rows(F.col("_n")), "test").otherwise("train")
-    ).drop("_n")
+    """Mark each series' last rows 'test' and the rest 'train', by step; no shuffling of rows.
+
+    Series sizes are one small row per series, joined back by key.
+    """
+    n = F.col("_series_rows")
+    return features.join(series_sizes(features), "subsystem").withColumn(
+        "split", F.when(F.col("step") >= n - test_rows(n), "test").otherwise("train")
+    ).drop("_series_rows")
 
 
-def sequence_samples(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def sequence_samples(features: DataFrame, length: int = SEQUENCE_LENGTH, chunked: bool | None = None) -> DataFrame:
     """Sliding windows of ``length`` rows, each labelled with the next row's total.
 
     The inputs of the sample at step k are the rows at steps k-length to k-1,
-    gathered by a bounded row frame, so no series is ever collected whole.
-    The first floor(4m/5) of a series' m samples train and the rest test.
+    gathered by a bounded row frame over framed series, so no series is ever
+    collected whole. The first floor(4m/5) of a series' m samples train and
+    the rest test.
     """
     row = F.array(*[F.col(c).cast("double") for c in SEQUENCE_FEATURES])
-    inputs = F.collect_list(row).over(ordered_window().rowsBetween(-length, -1))
-    samples = features.select(
-        "subsystem", "step", F.col("row_id").alias("label_row_id"), inputs.alias("inputs"), F.col("total_cost").alias("label")
-    ).where(F.col("step") >= length)
-    m = F.count("*").over(series_window())
+    framed = framed_series(features, halo=length, chunked=chunked)
+    inputs = F.collect_list(row).over(frame_window().rowsBetween(-length, -1))
+    samples = (
+        framed.select(
+            "subsystem", "step", "_own", "_series_rows", F.col("row_id").alias("label_row_id"), inputs.alias("inputs"),
+            F.col("total_cost").alias("label"),
+        )
+        .where(F.col("_own") & (F.col("step") >= length))
+    )
+    m = F.col("_series_rows") - length
     return samples.select(
         "subsystem",
         (F.col("step") - length).cast("int").alias("sample_index"),
@@ -276,11 +281,13 @@ def training_plan(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFra
     ).withColumn("adequacy", sequence_adequacy("seq_train"))
 
 
-def naive_baseline(features: DataFrame, window: int = 6) -> DataFrame:
+def naive_baseline(features: DataFrame, window: int = 6, chunked: bool | None = None) -> DataFrame:
     """Test rows scored by the mean total of the up to ``window`` rows before them (0 when none)."""
-    previous = F.avg("total_cost").over(ordered_window().rowsBetween(-window, -1))
-    scored = train_test_split(features).withColumn("prediction", F.coalesce(previous, F.lit(0.0)))
-    return scored.where(F.col("split") == "test").select("subsystem", "row_id", F.col("total_cost").alias("label"), "prediction")
+    framed = framed_series(features, halo=window, chunked=chunked)
+    previous = F.avg("total_cost").over(frame_window().rowsBetween(-window, -1))
+    scored = own_rows(framed.withColumn("prediction", F.coalesce(previous, F.lit(0.0))))
+    split = train_test_split(scored)
+    return split.where(F.col("split") == "test").select("subsystem", "row_id", F.col("total_cost").alias("label"), "prediction")
 
 
 def regression_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:

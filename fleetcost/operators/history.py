@@ -7,10 +7,11 @@ never leave the order undefined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import reliability
+from fleetcost.operators.series import framed_series, own_rows, position
 from fleetcost.operators.work_orders import COST_PARTS
 
 HISTORY_COLUMNS = [
@@ -83,14 +84,15 @@ def series_profile(cost_series: DataFrame) -> DataFrame:
 HISTORY_VALUES = [*COST_PARTS, "age_months", "mileage_km"]
 
 
-def forecast_history(prepared: DataFrame, history: DataFrame) -> DataFrame:
+def forecast_history(prepared: DataFrame, history: DataFrame, chunked: bool | None = None) -> DataFrame:
     """Each subsystem's forecast history, from one source only.
 
     A subsystem with dated rows in the prepared work orders takes those;
     any other subsystem takes its dated cost-history lines. The fallback is an
     anti-join on the subsystem key, so no subsystem mixes both sources.
     Positions count from 0 by event time, then order or line id, then
-    mileage with nulls first.
+    mileage with nulls first; a very large series is numbered in time chunks
+    (see ``series.framed_series``).
     """
     primary = dated_series(prepared).select(
         "subsystem",
@@ -110,27 +112,28 @@ def forecast_history(prepared: DataFrame, history: DataFrame) -> DataFrame:
     )
     covered = primary.select("subsystem").distinct()
     rows = primary.unionByName(fallback.join(covered, "subsystem", "left_anti"))
-    order = Window.partitionBy("subsystem").orderBy("event_ts", "_seq", F.asc_nulls_first("_raw_mileage"))
-    return rows.select(
-        "subsystem",
-        "source",
-        (F.row_number().over(order) - 1).cast("int").alias("position"),
-        "event_ts",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in HISTORY_VALUES],
+    order = ("event_ts", "_seq", "_raw_mileage")
+    framed = framed_series(rows, halo=0, order=order, chunked=chunked)
+    return own_rows(
+        framed.select(
+            "subsystem",
+            "source",
+            position(order=order).cast("int").alias("position"),
+            "event_ts",
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in HISTORY_VALUES],
+            "_part", "_own", "_base", "_start", "_series_rows",
+        )
     )
 
 
 def latest_history_rows(history: DataFrame, keep: int = 6) -> DataFrame:
     """The ``keep`` last rows of each subsystem's forecast history, with its first date and size.
 
-    The per-subsystem count and first date are window aggregates over the same
-    partitioning as the positions, so they add no shuffle.
+    The per-subsystem count and first date are a partial aggregation (one
+    small row per subsystem) joined back, so no task ever holds a whole series.
     """
-    whole = Window.partitionBy("subsystem")
-    ranked = history.withColumns(
-        {"first_ts": F.min("event_ts").over(whole), "history_rows": F.count("*").over(whole)}
-    )
-    last = ranked.where(F.col("position") >= F.col("history_rows") - keep)
+    sizes = history.groupBy("subsystem").agg(F.min("event_ts").alias("first_ts"), F.count("*").alias("history_rows"))
+    last = history.join(sizes, "subsystem").where(F.col("position") >= F.col("history_rows") - keep)
     return last.select(
         "subsystem",
         (F.col("history_rows") - F.col("position")).cast("int").alias("back"),

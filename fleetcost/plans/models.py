@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.operators import features, forecast, history, models, registry, reports
 from fleetcost.operators.features import SEQUENCE_FEATURES, SEQUENCE_LENGTH, TREE_FEATURES
+from fleetcost.operators.series import framed_series, position
 from fleetcost.plans.forecasts import ForecastInputs
 from fleetcost.plans.work_orders import prepared
 from fleetcost.sources.snapshots import publish, read_current
@@ -193,9 +194,10 @@ def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_o
 def work_order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated, labelled prepared work orders as series rows with a stable row id per series."""
     rows = history.dated_series(prepared(spark, data_dir))
-    order = Window.partitionBy("subsystem").orderBy("event_ts", "work_order_id", F.asc_nulls_first("mileage_km"))
-    return rows.select(
-        F.row_number().over(order).cast("long").alias("row_id"),
+    order = ("event_ts", "work_order_id", "mileage_km")
+    framed = framed_series(rows, halo=0, order=order)
+    return framed.select(
+        (position(order=order) + 1).cast("long").alias("row_id"),
         "subsystem", "event_ts", "pm_labour_cost", "pm_parts_cost", "cm_labour_cost", "cm_parts_cost",
         F.col("age_months").cast("double").alias("age_months"), "mileage_km",
     )
