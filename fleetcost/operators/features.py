@@ -281,6 +281,16 @@ def training_plan(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFra
     ).withColumn("adequacy", sequence_adequacy("seq_train"))
 
 
+def drop_non_finite(rows: DataFrame, vector: str = "features", label: str = "label", min_rows: int = 1) -> DataFrame:
+    """Drop rows with a NaN or infinite input or label, then series left with fewer than ``min_rows`` rows."""
+    finite = F.forall(F.col(vector), lambda x: F.abs(x) < F.lit(float("inf"))) & (F.abs(F.col(label)) < F.lit(float("inf")))
+    kept = rows.where(finite)
+    if min_rows <= 1:
+        return kept
+    sizes = kept.groupBy("subsystem").agg(F.count("*").alias("_rows")).where(F.col("_rows") >= min_rows)
+    return kept.join(sizes.select("subsystem"), "subsystem", "left_semi")
+
+
 def naive_baseline(features: DataFrame, window: int = 6, chunked: bool | None = None) -> DataFrame:
     """Test rows scored by the mean total of the up to ``window`` rows before them (0 when none)."""
     framed = framed_series(features, halo=window, chunked=chunked)

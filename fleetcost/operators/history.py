@@ -84,15 +84,16 @@ def series_profile(cost_series: DataFrame) -> DataFrame:
 HISTORY_VALUES = [*COST_PARTS, "age_months", "mileage_km"]
 
 
-def forecast_history(prepared: DataFrame, history: DataFrame, chunked: bool | None = None) -> DataFrame:
+def forecast_history(prepared: DataFrame, history: DataFrame, chunked: bool = True) -> DataFrame:
     """Each subsystem's forecast history, from one source only.
 
     A subsystem with dated rows in the prepared work orders takes those;
     any other subsystem takes its dated cost-history lines. The fallback is an
     anti-join on the subsystem key, so no subsystem mixes both sources.
     Positions count from 0 by event time, then order or line id, then
-    mileage with nulls first; a very large series is numbered in time chunks
-    (see ``series.framed_series``).
+    mileage with nulls first. Rows are numbered in time chunks (see
+    ``series.framed_series``): without a halo that costs one partial
+    aggregation and a small join, and no series ever lands in one task.
     """
     primary = dated_series(prepared).select(
         "subsystem",

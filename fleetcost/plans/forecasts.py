@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetcost.operators import forecast, history
 from fleetcost.plans.registry import model_catalog
 from fleetcost.plans.work_orders import prepared
+from fleetcost.sources.snapshots import cut_lineage
 from fleetcost.sources.tables import Tables
 
 
@@ -45,7 +47,7 @@ class ForecastInputs:
         t = Tables(spark, data_dir)
         self.requests = t.forecast_requests
         self.catalog = model_catalog(spark, data_dir)
-        self.history = forecast_history(spark, data_dir)
+        self.history = cut_lineage(forecast_history(spark, data_dir))
         self.latest = history.latest_history_rows(self.history)
         self.attached = forecast.attach_history(self.requests, self.catalog, self.history)
         self.steps = forecast.forecast_step_inputs(self.attached, self.latest)
@@ -67,3 +69,17 @@ def request_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     attached = forecast.attach_history(t.forecast_requests, model_catalog(spark, data_dir), forecast_history(spark, data_dir))
     return forecast.request_demand(t.forecast_requests, attached)
+
+
+def window_mean_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast summaries of every valid request with a transparent stand-in scorer.
+
+    Each step's cost is the mean total of its six-row input window, so the
+    whole path from requests to summaries (validation, name resolution,
+    history, projection, windows, rounding, trend) can be checked exactly,
+    independently of any fitted model.
+    """
+    fi = ForecastInputs(spark, data_dir)
+    summary = forecast.forecast_summary(forecast.window_mean_scorer(fi.windows))
+    valid = fi.attached.where(F.col("error").isNull()).select("request_id", "subsystem_name")
+    return valid.join(summary, "request_id")

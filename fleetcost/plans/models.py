@@ -36,7 +36,7 @@ class SeriesInputs:
     def __init__(self, series_rows: DataFrame, name: str):
         self.features = publish(features.build_features(series_rows), name)
         self.split = features.train_test_split(self.features)
-        self.standardized = features.standardized_features(self.split)
+        self.standardized = features.drop_non_finite(features.standardized_features(self.split))
         self.plan = features.training_plan(self.features)
         self.samples = features.sequence_samples(self.features)
         self.scalers = features.sequence_scalers(self.samples)
@@ -195,7 +195,7 @@ def work_order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated, labelled prepared work orders as series rows with a stable row id per series."""
     rows = history.dated_series(prepared(spark, data_dir))
     order = ("event_ts", "work_order_id", "mileage_km")
-    framed = framed_series(rows, halo=0, order=order)
+    framed = framed_series(rows, halo=0, order=order, chunked=True)
     return framed.select(
         (position(order=order) + 1).cast("long").alias("row_id"),
         "subsystem", "event_ts", "pm_labour_cost", "pm_parts_cost", "cm_labour_cost", "cm_parts_cost",

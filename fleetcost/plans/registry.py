@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators import registry, reports
 from fleetcost.plans.work_orders import prepared
+from fleetcost.sources.snapshots import cut_lineage
 from fleetcost.sources.tables import Tables
 
 
@@ -25,7 +26,8 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_subsystems(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_subsystems(prepared(spark, data_dir))
+    """Distinct subsystems of the prepared table with their rows, materialised once per job."""
+    return cut_lineage(reports.distinct_subsystems(prepared(spark, data_dir)))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,14 @@ def read_current(spark: SparkSession, name: str, root: str | None = None) -> Dat
     """The newest published version of ``name``, or None when none exists."""
     path = latest_version_path(spark, name, root)
     return spark.read.parquet(path) if path else None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Used where one derived table feeds several branches of a job: the branches
+    read the checkpoint instead of each recomputing the plan, and a lost
+    executor does not force a recomputation from the raw tables.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -10,6 +10,7 @@ pruned read schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WORK_ORDERS = T.StructType(
@@ -128,3 +129,48 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read a CSV export with a header; columns of a known table are cast to its declared types by name.
+
+    Text that does not parse as the declared type becomes null instead of
+    failing the job. Unknown columns are kept as text. CSV cannot tell empty
+    text from a missing value, so both read as null.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    schema = SCHEMAS.get(name) if name else None
+    if schema is None:
+        return raw
+    types = {f.name: f.dataType for f in schema.fields}
+    return raw.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in raw.columns])
+
+
+def first_existing(spark: SparkSession, paths: list[str]) -> str:
+    """The first of ``paths`` that exists, in the order given; fails naming them all when none does."""
+    for path in paths:
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return path
+        except Exception:
+            continue
+    raise FileNotFoundError(f"none of these inputs exists: {', '.join(paths)}")
+
+
+def read_first_source(spark: SparkSession, paths: list[str], name: str = "work_orders") -> DataFrame:
+    """Read the first existing input: a workbook, a CSV, or Parquet, chosen by extension.
+
+    Legacy binary ``.xls`` workbooks are refused with a message; save them as ``.xlsx``.
+    """
+    path = first_existing(spark, paths)
+    lower = path.lower()
+    if lower.endswith(".xls"):
+        raise ValueError(f"{path}: legacy .xls workbooks cannot be read; save it as .xlsx")
+    if lower.endswith(".xlsx"):
+        from fleetcost.sources.workbooks import read_workbook_cells, work_orders_from_workbooks
+
+        return work_orders_from_workbooks(read_workbook_cells(spark, path)).drop("file", "row_pos")
+    if lower.endswith(".csv"):
+        return read_csv_table(spark, path, name)
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(path)
