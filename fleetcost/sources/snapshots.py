@@ -23,19 +23,37 @@ def table_folder(spark: SparkSession, name: str, root: str | None = None) -> str
     return f"{(root or work_root(spark)).rstrip('/')}/fleetcost/tables/{name}"
 
 
-def publish(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def publish(df: DataFrame, name: str, root: str | None = None, sequence: int | None = None) -> DataFrame:
     """Write ``df`` as the newest version of table ``name`` and return it read back.
 
     Reading the written files back cuts the lineage, so later steps neither
     recompute the plan nor depend on executors that held its shuffle files.
+    ``sequence`` numbers the version explicitly (a stream's batch id), so a
+    replayed batch can find the version it already wrote.
     """
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version_name(sequence)
     path = f"{table_folder(spark, name, root)}/version={version}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def version_name(sequence: int | None = None) -> str:
+    if sequence is not None:
+        return f"{sequence:020d}-{0:08x}"
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def has_version(spark: SparkSession, name: str, sequence: int, root: str | None = None) -> bool:
+    """Whether version ``sequence`` of ``name`` was written completely (its commit marker exists)."""
+    path = f"{table_folder(spark, name, root)}/version={version_name(sequence)}"
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     folder = table_folder(spark, name, root)
     try:

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcost.operators.reports import labelled_current_costs, monthly_totals
 from fleetcost.operators.work_orders import ORDER_KEY, VERSION_TS, current_versions
 from fleetcost.session import work_root
 from fleetcost.sources.tables import WORK_ORDERS
@@ -98,6 +97,100 @@ def ingest_work_orders_stream(
     return current_orders_table(spark, folder)
 
 
+MONTHLY_COLUMNS = ["pm_labour_cost", "pm_parts_cost", "cm_labour_cost", "cm_parts_cost"]
+CONTRIBUTION_SCHEMA = (
+    "subsystem string, month_start timestamp_ntz, pm_labour_cost double, pm_parts_cost double, "
+    "cm_labour_cost double, cm_parts_cost double, orders long"
+)
+ORDER_STATE_SCHEMA = (
+    "updated_at timestamp_ntz, counted boolean, subsystem string, month_start timestamp_ntz, "
+    "pm_labour_cost double, pm_parts_cost double, cm_labour_cost double, cm_parts_cost double"
+)
+
+
+def order_contributions(exports: DataFrame, keyword_rules: DataFrame) -> DataFrame:
+    """Each exported version with its label, cost split and whether it counts in a month."""
+    from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
+    from fleetcost.operators.work_orders import split_costs
+    from fleetcost.functions.columns import month_start
+
+    labelled = split_costs(apply_keyword_rules(exports, KeywordRules(keyword_rules)))
+    return labelled.select(
+        ORDER_KEY,
+        VERSION_TS,
+        (F.col("job_open_date").isNotNull() & F.col("subsystem").isNotNull()).alias("counted"),
+        "subsystem",
+        month_start("job_open_date").alias("month_start"),
+        *MONTHLY_COLUMNS,
+    )
+
+
+def _plain(value):
+    """A state-safe Python value: pandas' missing markers become None, timestamps datetimes."""
+    import pandas as pd
+
+    if value is None or value is pd.NaT or (not isinstance(value, str) and pd.isna(value)):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    return value
+
+
+def _revise(key, batches, state):
+    """Per order: on a newer version, retract the stored contribution and add the new one."""
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    newest = rows.loc[rows[VERSION_TS].idxmax()]
+    version = _plain(newest[VERSION_TS])
+    out = []
+    if state.exists:
+        old = state.get
+        if version <= old[0]:
+            return
+        if old[1]:
+            out.append((old[2], old[3], -old[4], -old[5], -old[6], -old[7], -1))
+    counted = bool(newest["counted"])
+    parts = [float(newest[c]) for c in MONTHLY_COLUMNS]
+    if counted:
+        out.append((newest["subsystem"], _plain(newest["month_start"]), *parts, 1))
+    state.update((version, counted, _plain(newest["subsystem"]), _plain(newest["month_start"]), *parts))
+    if out:
+        yield pd.DataFrame(out, columns=["subsystem", "month_start", *MONTHLY_COLUMNS, "orders"])
+
+
+def monthly_deltas(contributions: DataFrame) -> DataFrame:
+    """Streaming changes to monthly totals: +new and -old contribution per revised order.
+
+    The state per order is its last counted contribution (a few fields), kept
+    in the checkpointed state store; nothing is dropped for lateness.
+    """
+    return contributions.groupBy(ORDER_KEY).applyInPandasWithState(
+        _revise, CONTRIBUTION_SCHEMA, ORDER_STATE_SCHEMA, "append", "NoTimeout"
+    )
+
+
+def _fold_monthly(name: str, root: str | None):
+    from fleetcost.sources.snapshots import has_version, publish, read_current
+
+    def fold(deltas: DataFrame, batch_id: int) -> None:
+        spark = deltas.sparkSession
+        if has_version(spark, name, batch_id, root):
+            return
+        change = deltas.groupBy("subsystem", "month_start").agg(
+            *[F.sum(c).alias(c) for c in MONTHLY_COLUMNS], F.sum("orders").alias("orders")
+        )
+        current = read_current(spark, name, root)
+        if current is not None:
+            change = current.select("subsystem", "month_start", *MONTHLY_COLUMNS, "orders").unionByName(change)
+            change = change.groupBy("subsystem", "month_start").agg(
+                *[F.sum(c).alias(c) for c in MONTHLY_COLUMNS], F.sum("orders").alias("orders")
+            )
+        publish(change.where(F.col("orders") > 0), name, root, sequence=batch_id)
+
+    return fold
+
+
 def stream_monthly_costs(
     spark: SparkSession,
     source_folder: str,
@@ -106,18 +199,32 @@ def stream_monthly_costs(
     files_per_batch: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Monthly preventive/corrective cost per subsystem over the streamed current orders.
+    """Keep monthly preventive/corrective cost per subsystem current as versions stream in.
 
-    Every order counts once, in its newest version: a revision moves its
-    whole contribution, even to another month or subsystem, because the
-    totals are taken over the merged current versions rather than added up
-    per export.
+    Every micro-batch folds its deltas into the monthly table, which holds one
+    row per (subsystem, month) and is published under the batch id: a revision
+    moves its order's whole contribution, even to another month or subsystem,
+    an exact repeat or older version changes nothing, and a batch replayed
+    after a failure finds its version already written and skips it.
     """
     folder = folder or stream_folder(spark, "monthly_costs", f"{source_folder}|{file_glob}")
-    query = start_current_orders(read_exports(spark, source_folder, file_glob, files_per_batch), folder)
-    query.awaitTermination()
-    current = current_orders_table(spark, folder)
-    costs = labelled_current_costs(current, keyword_rules, ["job_open_date"]).where(
-        F.col("job_open_date").isNotNull() & F.col("subsystem").isNotNull()
+    table = f"{folder.rsplit('/', 1)[-1]}-monthly"
+    exports = read_exports(spark, source_folder, file_glob, files_per_batch)
+    writer = (
+        monthly_deltas(order_contributions(exports, keyword_rules))
+        .writeStream.outputMode("append")
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(_fold_monthly(table, f"{folder}/tables"))
+        .trigger(availableNow=True)
+    )
+    writer.start().awaitTermination()
+    from fleetcost.sources.snapshots import read_current
+
+    monthly = read_current(spark, table, f"{folder}/tables")
+    if monthly is None:
+        return spark.createDataFrame([], "subsystem string, month_start timestamp_ntz, pm_labour_cost double, pm_parts_cost double, cm_labour_cost double, cm_parts_cost double, total_cost double, orders long")
+    return monthly.select(
+        "subsystem", "month_start", *MONTHLY_COLUMNS,
+        (F.col("pm_labour_cost") + F.col("pm_parts_cost") + F.col("cm_labour_cost") + F.col("cm_parts_cost")).alias("total_cost"),
+        "orders",
     )
-    return monthly_totals(costs)

@@ -52,8 +52,10 @@ def test_monthly_costs_stream_matches_batch(spark, odd_dir, scratch_dir):
     order_stream.stream_monthly_costs(spark, landing, rules, files_per_batch=2, folder=state)
     _land(source, landing, "updated_at", 5, 3, 5, "orders")
     streamed = order_stream.stream_monthly_costs(spark, landing, rules, files_per_batch=2, folder=state)
-    expected = monthly_cost_history(read_table(spark, odd_dir, "work_orders"), rules)
-    assert_same_rows(streamed, expected.toPandas(), rel=1e-9, abs_=1e-6)
+    expected = monthly_cost_history(read_table(spark, odd_dir, "work_orders"), rules).toPandas()
+    assert_same_rows(streamed, expected, rel=1e-9, abs_=1e-6)
+    replayed = order_stream.stream_monthly_costs(spark, landing, rules, files_per_batch=2, folder=state)
+    assert_same_rows(replayed, expected, rel=1e-9, abs_=1e-6)
 
 
 def test_request_validation_stream_writes_each_outcome_once(spark, odd_dir, scratch_dir):
