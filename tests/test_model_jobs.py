@@ -62,3 +62,21 @@ def test_forecast_summary_of_rounded_step_costs(spark):
 def test_window_mean_scorer_on_made_up_windows(spark):
     windows = spark.createDataFrame([(7, 0, [[1.0, 2.0, 3.0, 4.0, 0.0, 0.0, 1.0, 0.0], [5.0, 5.0, 0.0, 0.0, 0.0, 0.0, 2.0, 30.0]])], "request_id long, step int, window array<array<double>>")
     assert forecast.window_mean_scorer(windows).first().cost == 10.0
+
+
+def test_large_series_are_fitted_by_the_distributed_learner(spark):
+    from fleetcost.operators import features, models
+
+    rows = _series_rows(spark, {"Big": 40, "Small": 12})
+    feats = features.build_features(rows)
+    split = features.train_test_split(feats)
+    std = features.standardized_features(split)
+    plan = features.training_plan(feats)
+    fitted = models.fit_tree_models(std, plan, large_rows=20).cache()
+    backends = {(r.subsystem, r.kind): (r.backend, r.status) for r in fitted.collect()}
+    assert backends[("Big", "forest")] == ("mllib", "ok") and backends[("Big", "boosted")] == ("mllib", "ok")
+    assert backends[("Small", "forest")] == ("numpy", "ok")
+    scored = models.score_tree_models(std, fitted)
+    report = {(r.subsystem, r.kind): r for r in models.tree_report(fitted, scored, plan).collect()}
+    assert report[("Big", "forest")].test_rows == 8 and report[("Big", "forest")].mae is not None
+    assert report[("Small", "boosted")].test_rows == 3
