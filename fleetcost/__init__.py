@@ -7,4 +7,9 @@ map DataFrames to DataFrames, plans wire operators into the jobs a data team
 runs, and streaming keeps current tables up to date as exports arrive.
 """
 
-__all__ = ["session"]
+# Version of the layout of stream checkpoints, change logs and training runs.
+# Stream and run folders include it, so a changed plan never resumes state
+# written by an incompatible one.
+STORAGE_LAYOUT = 3
+
+__all__ = ["STORAGE_LAYOUT", "session"]

@@ -61,7 +61,7 @@ resolved AS (
   SELECT request_id,
     CASE WHEN start_day IS NOT NULL AND end_day IS NOT NULL THEN CAST(12 * (year(end_day) - year(start_day)) + month(end_day) - month(start_day) AS INTEGER) END AS span_months,
     start_day, end_day, missing FROM valid
-), verdict AS (
+), outcome AS (
   SELECT request_id,
     CASE WHEN missing THEN 'missing_field' WHEN start_day IS NULL OR end_day IS NULL THEN 'bad_date'
          WHEN span_months < 1 THEN 'span_too_short' WHEN span_months > 24 THEN 'span_too_long' END AS error,
@@ -92,6 +92,6 @@ attached AS (
     CASE WHEN v.error IS NOT NULL THEN v.error WHEN s.subsystem IS NULL THEN 'no_history'
          WHEN NOT EXISTS (SELECT 1 FROM catalog c WHERE c.name = r.subsystem_name) THEN 'no_model' END AS error,
     v.span_months, v.start_day
-  FROM resolved r JOIN verdict v USING (request_id) LEFT JOIN summary s ON s.subsystem = r.subsystem_name
+  FROM resolved r JOIN outcome v USING (request_id) LEFT JOIN summary s ON s.subsystem = r.subsystem_name
 )
 SELECT request_id, subsystem_name, source, history_rows, first_ts, last_ts, error FROM attached

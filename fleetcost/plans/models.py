@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost import STORAGE_LAYOUT
 from fleetcost.operators import features, forecast, history, models, registry, reports
 from fleetcost.operators.features import SEQUENCE_FEATURES, SEQUENCE_LENGTH, TREE_FEATURES
 from fleetcost.operators.series import framed_series, position
@@ -167,7 +168,7 @@ def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_o
     """
     spark = series_rows.sparkSession
     series_rows = publish(series_rows, f"{name}_series")
-    run = f"{name}-{_fingerprint(series_rows)}"
+    run = f"{name}-layout{STORAGE_LAYOUT}-{_fingerprint(series_rows)}"
     bucket_of = F.pmod(F.xxhash64("subsystem"), F.lit(buckets))
     for b in range(buckets):
         done = read_current(spark, f"{run}/metadata_{b}")

@@ -9,10 +9,10 @@ WITH valid AS (
   SELECT request_id,
     CASE WHEN start_day IS NOT NULL AND end_day IS NOT NULL THEN CAST(12 * (year(end_day) - year(start_day)) + month(end_day) - month(start_day) AS INTEGER) END AS span_months,
     start_day, end_day, missing FROM valid
-), verdict AS (
+), outcome AS (
   SELECT request_id,
     CASE WHEN missing THEN 'missing_field' WHEN start_day IS NULL OR end_day IS NULL THEN 'bad_date'
          WHEN span_months < 1 THEN 'span_too_short' WHEN span_months > 24 THEN 'span_too_long' END AS error,
     span_months, start_day, end_day FROM checked
 )
-SELECT * FROM verdict
+SELECT * FROM outcome

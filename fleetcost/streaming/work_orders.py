@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcost import STORAGE_LAYOUT
 from fleetcost.operators.work_orders import ORDER_KEY, VERSION_TS, current_versions
 from fleetcost.session import work_root
 from fleetcost.sources.tables import WORK_ORDERS
@@ -33,7 +34,7 @@ STREAM_ROOT = "fleetcost/streams"
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
     """Checkpoint and output folder of one stream over one source, under the working folder."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{STREAM_ROOT}/{name}-{tag}"
+    return f"{work_root(spark)}/{STREAM_ROOT}/{name}-layout{STORAGE_LAYOUT}-{tag}"
 
 
 def read_exports(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
