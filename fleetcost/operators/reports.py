@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcost.functions.columns import month_start
+from fleetcost.functions.columns import age_group, month_start, zero_if_missing
 from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
 from fleetcost.operators.work_orders import (
     ORDER_KEY,
@@ -187,8 +187,6 @@ def quarantine_reasons(work_orders: DataFrame, keyword_rules: DataFrame) -> Data
 
 def cost_by_age_group(history: DataFrame) -> DataFrame:
     """Records, total and mean cost, and corrective share per bus age band."""
-    from fleetcost.functions.columns import age_group, zero_if_missing
-
     cm = zero_if_missing("cm_labour_cost") + zero_if_missing("cm_parts_cost")
     per = history.groupBy(age_group("age_months").alias("age_group")).agg(
         F.count("*").alias("records"),

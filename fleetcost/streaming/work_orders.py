@@ -19,13 +19,17 @@ from __future__ import annotations
 
 import hashlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcost import STORAGE_LAYOUT
-from fleetcost.operators.work_orders import ORDER_KEY, VERSION_TS, current_versions
+from fleetcost.functions.columns import month_start
+from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
+from fleetcost.operators.work_orders import ORDER_KEY, VERSION_TS, current_versions, split_costs
 from fleetcost.session import work_root
+from fleetcost.sources.snapshots import has_version, publish, read_current
 from fleetcost.sources.tables import WORK_ORDERS
 
 STREAM_ROOT = "fleetcost/streams"
@@ -111,10 +115,6 @@ ORDER_STATE_SCHEMA = (
 
 def order_contributions(exports: DataFrame, keyword_rules: DataFrame) -> DataFrame:
     """Each exported version with its label, cost split and whether it counts in a month."""
-    from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
-    from fleetcost.operators.work_orders import split_costs
-    from fleetcost.functions.columns import month_start
-
     labelled = split_costs(apply_keyword_rules(exports, KeywordRules(keyword_rules)))
     return labelled.select(
         ORDER_KEY,
@@ -128,8 +128,6 @@ def order_contributions(exports: DataFrame, keyword_rules: DataFrame) -> DataFra
 
 def _plain(value):
     """A state-safe Python value: pandas' missing markers become None, timestamps datetimes."""
-    import pandas as pd
-
     if value is None or value is pd.NaT or (not isinstance(value, str) and pd.isna(value)):
         return None
     if isinstance(value, pd.Timestamp):
@@ -139,8 +137,6 @@ def _plain(value):
 
 def _revise(key, batches, state):
     """Per order: on a newer version, retract the stored contribution and add the new one."""
-    import pandas as pd
-
     rows = pd.concat(list(batches), ignore_index=True)
     newest = rows.loc[rows[VERSION_TS].idxmax()]
     version = _plain(newest[VERSION_TS])
@@ -172,8 +168,6 @@ def monthly_deltas(contributions: DataFrame) -> DataFrame:
 
 
 def _fold_monthly(name: str, root: str | None):
-    from fleetcost.sources.snapshots import has_version, publish, read_current
-
     def fold(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         if has_version(spark, name, batch_id, root):
@@ -219,8 +213,6 @@ def stream_monthly_costs(
         .trigger(availableNow=True)
     )
     writer.start().awaitTermination()
-    from fleetcost.sources.snapshots import read_current
-
     monthly = read_current(spark, table, f"{folder}/tables")
     if monthly is None:
         return spark.createDataFrame([], "subsystem string, month_start timestamp_ntz, pm_labour_cost double, pm_parts_cost double, cm_labour_cost double, cm_parts_cost double, total_cost double, orders long")

@@ -73,3 +73,17 @@ def test_request_validation_stream_writes_each_outcome_once(spark, odd_dir, scra
     assert_same_rows(streamed, expected)
     assert_same_rows(again, expected)
     assert again.count() == again.select("request_id").distinct().count()
+
+
+def test_upserting_batches_in_any_order_equals_one_pass(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from fleetcost.operators.work_orders import current_versions, upsert_current
+
+    orders = read_table(spark, odd_dir, "work_orders")
+    batches = [orders.where(F.pmod(F.xxhash64("updated_at", "labor_cost"), F.lit(3)) == k) for k in (2, 0, 1)]
+    table = current_versions(batches[0])
+    for batch in batches[1:]:
+        table = upsert_current(table, batch)
+    expected = current_versions(orders).toPandas()
+    assert_same_rows(table.select(*expected.columns), expected)
