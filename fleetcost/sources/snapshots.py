@@ -46,22 +46,34 @@ def version_name(sequence: int | None = None) -> str:
 
 def has_version(spark: SparkSession, name: str, sequence: int, root: str | None = None) -> bool:
     """Whether version ``sequence`` of ``name`` was written completely (its commit marker exists)."""
-    path = f"{table_folder(spark, name, root)}/version={version_name(sequence)}"
-    try:
-        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return _committed(spark, f"{table_folder(spark, name, root)}/version={version_name(sequence)}")
 
 
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Folder of the newest version of ``name`` whose write committed, or None.
+
+    A version folder left by a failed write has no commit marker and is
+    passed over, so the previous complete version stays current.
+    """
     folder = table_folder(spark, name, root)
     try:
         files = spark.read.parquet(folder).inputFiles()
     except Exception:  # no version written yet
         return None
-    versions = sorted({m.group(1) for f in files if (m := _VERSION.search(f))})
-    return f"{folder}/version={versions[-1]}" if versions else None
+    versions = sorted({m.group(1) for f in files if (m := _VERSION.search(f))}, reverse=True)
+    for version in versions:
+        path = f"{folder}/version={version}"
+        if _committed(spark, path):
+            return path
+    return None
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
 
 
 def read_current(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:

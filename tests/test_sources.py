@@ -83,3 +83,15 @@ def test_model_folder_listing_and_metadata_json_round_trip(spark, scratch_dir):
     write_model_metadata(rows, out)
     written = spark.read.json(f"{out}/model_folder=Air Dryer_cost_model")
     assert written.first().asDict() == {"model_type": "LSTM", "original_records": 90, "subsystem": "Air Dryer", "test_r2": 0.5}
+
+
+def test_an_uncommitted_version_never_becomes_current(spark, scratch_dir):
+    from fleetcost.sources.snapshots import publish, read_current, table_folder
+
+    first = spark.createDataFrame([(1,)], "v int")
+    publish(first, "versions_probe", root=scratch_dir)
+    # made-up leftovers of a failed write: data files of a newer version without its commit marker
+    broken = f"{table_folder(spark, 'versions_probe', scratch_dir)}/version=99999999999999999999-00000000"
+    spark.createDataFrame([(2,)], "v int").write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    assert [r.v for r in read_current(spark, "versions_probe", root=scratch_dir).collect()] == [1]
