@@ -80,3 +80,19 @@ def test_large_series_are_fitted_by_the_distributed_learner(spark):
     report = {(r.subsystem, r.kind): r for r in models.tree_report(fitted, scored, plan).collect()}
     assert report[("Big", "forest")].test_rows == 8 and report[("Big", "forest")].mae is not None
     assert report[("Small", "boosted")].test_rows == 3
+
+
+def test_large_sequence_series_are_fitted_data_parallel(spark):
+    from fleetcost.operators import features, models
+
+    rows = _series_rows(spark, {"Wide": 60, "Narrow": 20})
+    feats = features.build_features(rows)
+    samples = features.sequence_samples(feats)
+    scaled = models.scale_samples(samples, features.sequence_scalers(samples))
+    fitted = models.fit_sequence_models(scaled, {"epochs": 3}, large_samples=30).cache()
+    got = {r.subsystem: r for r in fitted.collect()}
+    assert got["Wide"].backend == "averaged" and got["Wide"].status == "ok" and 1 <= got["Wide"].epochs <= 3
+    assert got["Narrow"].backend == "numpy" and got["Narrow"].status == "ok"
+    scored = models.score_samples(scaled, fitted)
+    report = {r.subsystem: r for r in models.sequence_report(fitted, scored).collect()}
+    assert report["Wide"].test_samples == 11 and report["Wide"].test_mae is not None
