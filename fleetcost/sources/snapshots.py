@@ -83,11 +83,15 @@ def read_current(spark: SparkSession, name: str, root: str | None = None) -> Dat
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the shared checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one derived table feeds several branches of a job: the branches
-    read the checkpoint instead of each recomputing the plan, and a lost
-    executor does not force a recomputation from the raw tables.
+    read the written table instead of each recomputing the plan, and a lost
+    executor does not force a recomputation from the raw tables. Writing the
+    table is one pass over the plan; a reliable RDD checkpoint of an
+    unpersisted plan would compute it twice.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/fleetcost/cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
