@@ -52,8 +52,9 @@ def has_version(spark: SparkSession, name: str, sequence: int, root: str | None
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     """Folder of the newest version of ``name`` whose write committed, or None.
 
-    A version folder left by a failed write has no commit marker and is
-    passed over, so the previous complete version stays current.
+    The version folders are found from the table's file listing; a version
+    folder left by a failed write has no commit marker and is passed over, so
+    the previous complete version stays current.
     """
     folder = table_folder(spark, name, root)
     try:
