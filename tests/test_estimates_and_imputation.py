@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetcost.operators import mileage, reports
 from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
-from fleetcost.operators.work_orders import current_versions, split_costs
+from fleetcost.operators.work_orders import current_versions
 from fleetcost.sources.tables import read_table
 
 

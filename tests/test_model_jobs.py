@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetcost.operators import forecast
 from fleetcost.plans.models import train_series
