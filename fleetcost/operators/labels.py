@@ -166,27 +166,21 @@ def label_subsystems(work_orders: DataFrame, keyword_rules: DataFrame, subsystem
 def keyword_rule_coverage(work_orders: DataFrame, keyword_rules: DataFrame) -> DataFrame:
     """Per rule: current orders it matches, orders it labels, and whether it is shadowed.
 
-    Each order emits one (rule, won) pair per rule it matches; a partial
-    aggregation per task reduces those to one row per rule before the
+    Each order yields the orders of the rules it matches (usually one or two,
+    compacted before exploding) and whether each is its first match; a
+    partial aggregation per task reduces those to one row per rule before the
     shuffle, so the exchange carries at most rules x tasks rows.
     """
     rules = KeywordRules(keyword_rules)
     current = with_normalized_text(current_versions(work_orders, ["job_description"]))
     text = F.col("_text")
-    first = rules.first_rule_order(text)
-    hits = F.array(
-        *[
-            F.when(text.contains(F.lit(needle)), F.struct(F.lit(order).alias("rule_order"), F.lit(order).alias("_order")))
-            for order, needle, _, _ in rules.rules
-        ]
-        or [F.lit(None).cast("struct<rule_order:int,_order:int>")]
+    hits = F.array_compact(
+        F.array(*[F.when(text.contains(F.lit(needle)), F.lit(order)) for order, needle, _, _ in rules.rules] or [F.lit(None).cast("int")])
     )
-    pairs = (
-        current.select(first.alias("_first"), F.explode(hits).alias("_hit"))
-        .where(F.col("_hit").isNotNull())
-        .select(F.col("_hit.rule_order").alias("rule_order"), (F.col("_hit._order") == F.col("_first")).alias("_won"))
+    pairs = current.select(rules.first_rule_order(text).alias("_first"), F.explode(hits).alias("rule_order"))
+    counts = pairs.groupBy("rule_order").agg(
+        F.count("*").alias("matches"), F.count_if(F.col("rule_order") == F.col("_first")).alias("wins")
     )
-    counts = pairs.groupBy("rule_order").agg(F.count("*").alias("matches"), F.count_if("_won").alias("wins"))
     out = keyword_rules.select("rule_order", "keyword", "subsystem").join(counts, "rule_order", "left")
     return out.select(
         "rule_order",
