@@ -7,7 +7,8 @@ whole series in one task, and one subsystem can hold a third of all rows.
 
 ``framed_series`` therefore cuts a large series into time chunks (event
 time truncated to a unit, which keeps chunks contiguous in the series
-order) and gives each chunk a halo: copies of the ``halo`` rows that precede
+order; the coarsest of day, hour, minute and second whose largest chunk fits
+a task) and gives each chunk a halo: copies of the ``halo`` rows that precede
 it in the series. Windows then partition by (series, chunk), order as the
 series does, and see every row they need. Positions come from per-chunk row
 counts summed in chunk order, a table of one row per chunk.
@@ -39,10 +40,24 @@ def largest_series(rows: DataFrame, key: str = KEY) -> int:
     return int(top or 0)
 
 
+CHUNK_UNITS = ("day", "hour", "minute", "second")
+
+
+def chunk_unit(rows: DataFrame, key: str = KEY, time_col: str = "event_ts", task_rows: int = SERIES_TASK_ROWS) -> str:
+    """The coarsest time unit whose largest (series, chunk) fits one task (finest unit as a last resort)."""
+    for unit in CHUNK_UNITS:
+        largest = (
+            rows.groupBy(key, F.date_trunc(unit, time_col).alias("_c")).count().agg(F.max("count")).first()[0] or 0
+        )
+        if largest <= task_rows:
+            return unit
+    return CHUNK_UNITS[-1]
+
+
 def framed_series(
     rows: DataFrame,
     halo: int = 6,
-    unit: str = "day",
+    unit: str | None = None,
     chunked: bool | None = None,
     key: str = KEY,
     order: tuple[str, ...] = ORDER,
@@ -58,6 +73,8 @@ def framed_series(
     """
     if chunked is None:
         chunked = largest_series(rows, key) > task_rows
+    if chunked and unit is None:
+        unit = chunk_unit(rows, key, order[0], task_rows)
     if not chunked:
         whole = Window.partitionBy(key, "_part")
         return rows.withColumn("_part", F.lit(None).cast("timestamp_ntz")).withColumns(

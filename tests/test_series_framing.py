@@ -37,3 +37,13 @@ def test_positions_without_halo(series_rows):
             by_series.setdefault(r.subsystem, []).append(r.row_id)
         expected = sorted((s, i, rid) for s, ids in by_series.items() for i, rid in enumerate(ids))
         assert got == expected
+
+
+def test_chunk_unit_gets_finer_until_chunks_fit(series_rows):
+    from fleetcost.operators.series import chunk_unit
+
+    assert chunk_unit(series_rows, task_rows=10_000_000) == "day"
+    # no unit can hold every chunk to one row, so the finest unit is the answer
+    assert chunk_unit(series_rows, task_rows=1) == "second"
+    finer = features.build_features(series_rows, chunked=True)
+    assert finer.count() == series_rows.count()
