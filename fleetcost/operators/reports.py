@@ -158,7 +158,11 @@ def pm_cm_distribution(prepared: DataFrame) -> DataFrame:
 
 
 def distinct_subsystems(prepared: DataFrame) -> DataFrame:
-    """Distinct non-null subsystems in code-point order, as training visits them, with their rows."""
+    """Distinct non-null subsystems in code-point order, as training visits them, with their rows.
+
+    Positions come from a window over the aggregated rows, one per
+    subsystem, never over work orders.
+    """
     per = prepared.where(F.col("subsystem").isNotNull()).groupBy("subsystem").agg(F.count("*").alias("rows"))
     position = F.row_number().over(Window.orderBy("subsystem")).cast("int")
     return per.select("subsystem", position.alias("position"), "rows")
