@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, token_counts
+from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, substring_dedup, token_counts
 from fleetcost.session import run_folder
 from fleetcost.sources.snapshots import cut_lineage
 
@@ -77,3 +77,9 @@ def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the number of edits."""
     return decontamination.find_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def repeated_strings_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once 50-byte strings of earlier documents are removed."""
+    left = substring_dedup.remove_repeats(_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
