@@ -3,7 +3,7 @@
 A template has text, ``{{ expression }}`` and the blocks ``for``, ``if`` /
 ``elif`` / ``else`` and ``generation``, which marks what a model is trained to
 produce. Expressions may read variables and their fields, compare, combine
-with and / or / not, add strings and apply filters (``turn.text | escape``);
+with and / or / not, add strings and filter the whole sum (``turn.text | escape``);
 anything else is refused when the template is compiled, so a template cannot
 reach Python objects.
 
