@@ -281,6 +281,16 @@ def training_plan(features: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFra
     ).withColumn("adequacy", sequence_adequacy("seq_train"))
 
 
+def finite_rows(rows: DataFrame) -> DataFrame:
+    """Feature rows whose inputs and total are all finite.
+
+    Applied before the split and the scalers: one infinite cost in a mean or
+    deviation would otherwise make every row of its series unusable.
+    """
+    inputs = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in [*TREE_FEATURES, "total_cost"]])
+    return rows.where(F.forall(inputs, lambda x: F.abs(x) < F.lit(float("inf"))))
+
+
 def drop_non_finite(rows: DataFrame, vector: str = "features", label: str = "label", min_rows: int = 1) -> DataFrame:
     """Drop rows with a NaN or infinite input or label, then series left with fewer than ``min_rows`` rows."""
     finite = F.forall(F.col(vector), lambda x: F.abs(x) < F.lit(float("inf"))) & (F.abs(F.col(label)) < F.lit(float("inf")))

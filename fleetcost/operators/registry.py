@@ -28,11 +28,16 @@ def _num(m: Column, key: str) -> Column:
 
 
 def parsed_metadata(model_files: DataFrame) -> DataFrame:
-    """Metadata files with their folder and parsed key map (null map when unreadable)."""
+    """Metadata files with their folder and parsed key map (null map when unreadable).
+
+    A file holds exactly one JSON object. Parsed as the only element of a
+    list, text after the object makes the file unreadable.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "content", F.lit("]")), f"array<{_MAP}>")
     meta = model_files.where(F.col("path").endswith("/" + METADATA_FILE)).select(
         "path",
         F.expr(f"substring(path, 1, length(path) - {len(METADATA_FILE) + 1})").alias("folder"),
-        F.from_json("content", _MAP).alias("_m"),
+        F.when(F.size(parsed) == 1, parsed[0]).alias("_m"),
     )
     return meta
 

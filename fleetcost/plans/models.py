@@ -35,7 +35,7 @@ class SeriesInputs:
     """
 
     def __init__(self, series_rows: DataFrame, name: str):
-        self.features = publish(features.build_features(series_rows), name)
+        self.features = publish(features.finite_rows(features.build_features(series_rows)), name)
         self.split = features.train_test_split(self.features)
         self.standardized = features.drop_non_finite(features.standardized_features(self.split))
         self.plan = features.training_plan(self.features)

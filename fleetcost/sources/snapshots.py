@@ -29,7 +29,8 @@ def publish(df: DataFrame, name: str, root: str | None = None, sequence: int | N
     Reading the written files back cuts the lineage, so later steps neither
     recompute the plan nor depend on executors that held its shuffle files.
     ``sequence`` numbers the version explicitly (a stream's batch id), so a
-    replayed batch can find the version it already wrote.
+    replayed batch can find the version it already wrote. Every attempt has a
+    folder of its own, so one left by a killed write is no obstacle.
     """
     spark = df.sparkSession
     version = version_name(sequence)
@@ -40,13 +41,14 @@ def publish(df: DataFrame, name: str, root: str | None = None, sequence: int | N
 
 def version_name(sequence: int | None = None) -> str:
     if sequence is not None:
-        return f"{sequence:020d}-{0:08x}"
+        return f"{sequence:020d}-{uuid.uuid4().hex[:8]}"
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def has_version(spark: SparkSession, name: str, sequence: int, root: str | None = None) -> bool:
-    """Whether version ``sequence`` of ``name`` was written completely (its commit marker exists)."""
-    return _committed(spark, f"{table_folder(spark, name, root)}/version={version_name(sequence)}")
+    """Whether version ``sequence`` of ``name``, or a later one, was written completely."""
+    path = latest_version_path(spark, name, root)
+    return path is not None and int(path.rsplit("version=", 1)[1].split("-")[0]) >= sequence
 
 
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:

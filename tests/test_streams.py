@@ -9,6 +9,8 @@ import pytest
 from fleetcost.operators.reports import monthly_cost_history
 from fleetcost.operators.forecast import validate_forecast_requests
 from fleetcost.operators.work_orders import current_work_orders
+from fleetcost.plans import streams
+from fleetcost.sources.snapshots import has_version, publish, read_current, table_folder, version_name
 from fleetcost.sources.tables import read_table
 from fleetcost.streaming import requests as request_stream
 from fleetcost.streaming import work_orders as order_stream
@@ -87,3 +89,22 @@ def test_upserting_batches_in_any_order_equals_one_pass(spark, odd_dir):
         table = upsert_current(table, batch)
     expected = current_versions(orders).toPandas()
     assert_same_rows(table.select(*expected.columns), expected)
+
+
+def test_streams_read_tables_of_many_files(spark, odd_dir, scratch_dir):
+    """A table stored as a folder of part files gives the same result as one file."""
+    for table in ("work_orders", "forecast_requests", "keyword_rules"):
+        read_table(spark, odd_dir, table).repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    orders = current_work_orders(read_table(spark, odd_dir, "work_orders")).drop("versions")
+    assert_same_rows(streams.ingest_work_orders_stream(spark, scratch_dir), orders.toPandas())
+    assert streams.stream_monthly_costs(spark, scratch_dir).count() == streams.stream_monthly_costs(spark, odd_dir).count() > 0
+    assert streams.stream_request_validation(spark, scratch_dir).count() == read_table(spark, odd_dir, "forecast_requests").count()
+
+
+def test_a_half_written_version_does_not_stop_the_next_attempt(spark, scratch_dir):
+    rows = spark.range(3)
+    publish(rows, "monthly", scratch_dir, sequence=0)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table_folder(spark, 'monthly', scratch_dir)}/version={version_name(1)}")
+    assert not has_version(spark, "monthly", 1, scratch_dir)
+    publish(spark.range(5), "monthly", scratch_dir, sequence=1)
+    assert has_version(spark, "monthly", 1, scratch_dir) and read_current(spark, "monthly", scratch_dir).count() == 5
