@@ -111,7 +111,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     centres = cut_lineage(members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1").select("bucket", "centre"))
     stars = cut_lineage(members.join(centres, "bucket").filter("centre <> node").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
     involved = stars.select(F.col("a").alias("id")).union(stars.select(F.col("b").alias("id"))).distinct()
-    texts = cut_lineage(documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(involved, "id", "left_semi"))
+    # Merged at every size: the list of ids grows with the texts.
+    texts = cut_lineage(documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(involved.hint("merge"), "id", "left_semi"))
     groups = connected_components(compare(stars, texts).filter(F.col("shared") * 100 >= F.col("joint") * percent))
     classes = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     classes = cut_lineage(classes)
