@@ -7,6 +7,7 @@ record id. ``read_captures`` joins them into one nested row per capture.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -80,12 +81,19 @@ def write_captures(pages: DataFrame, folder: str, captured_at: str = "2024-01-01
     )
     # Every record ends with two line breaks, which the text writer puts after each row.
     records = known.select(F.explode(F.array(request, capture, metadata)).alias("value"))
-    records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
 def parse_records(content: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and block of each record of an uncompressed archive; stops at a damaged or cut-off record."""
+    """Headers and block of each record of an archive, plain or gzipped; stops at a damaged or cut-off record."""
     data, at = bytes(content), 0
+    if data.startswith(b"\x1f\x8b"):
+        unpacked = []
+        while data.startswith(b"\x1f\x8b"):  # archives may compress every record by itself
+            member = zlib.decompressobj(wbits=31)
+            unpacked.append(member.decompress(data))
+            data = member.unused_data
+        data = b"".join(unpacked)
     while (split := data.find(_END.encode(), at)) >= 0:
         lines = data[at:split].decode("utf-8", "replace").split("\r\n")
         headers = dict(line.split(": ", 1) for line in lines[1:] if ": " in line)

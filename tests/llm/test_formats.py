@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pytest
@@ -53,4 +54,6 @@ def test_archives_round_trip(spark):
 def test_damaged_archives_give_their_whole_records():
     whole = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
     assert [block for _, block in warc.parse_records(memoryview(whole + whole[:-8]))] == [b"ok"]
+    zipped = gzip.compress(whole) + gzip.compress(whole)
+    assert len(list(warc.parse_records(memoryview(zipped)))) == 2
     assert list(warc.parse_records(memoryview(b"no archive\r\n\r\n"))) == []
