@@ -7,9 +7,14 @@ same 25-byte bucket and so are the positions 25 bytes on. Every length reuses
 the buckets of the length before. Buckets are named by 64-bit hashes, so names
 agree between machines without sorting all positions together.
 
-Most positions are in no shared bucket. To find those that are, each 50-byte
-string is represented by the smallest of the 25-byte bucket names inside it;
-only strings whose representative occurs in two documents are refined further.
+Whole copied passages are settled first. Every text is cut into segments at
+positions that its bytes choose, so copies are cut alike. A segment whose
+strings a text with a smaller id also has in one segment is repeated as a
+whole, and only the first text with a segment takes it further.
+
+Most of the other positions are in no shared bucket. To find those that are,
+each 50-byte string is represented by the smallest of the 25-byte bucket names
+inside it; only strings whose representative occurs twice are compared.
 """
 
 from __future__ import annotations
@@ -21,11 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.words import byte_batches, text_buffer
+from fleetcost.llm.words import byte_batches, mix, text_buffer
 from fleetcost.sources.snapshots import cut_lineage
 
 LENGTH = 50
 _HALF = LENGTH // 2
+#: One position in 64 begins a segment.
+_SEGMENT_BITS = 6
 _BYTES = np.random.default_rng(41).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -66,13 +73,33 @@ def _per_text(measure: Callable, names: list[str], types: list) -> Callable:
     return run
 
 
+def _segments(batch: pa.RecordBatch, row: int, strings: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Name, first position and length of each segment. The name depends on which strings start in it, in any order."""
+    begins = strings >> np.uint64(64 - _SEGMENT_BITS) == 0
+    begins[1:] &= strings[1:] != strings[:-1]
+    begins[0] = True
+    starts = np.flatnonzero(begins)
+    lengths = np.diff(np.append(starts, len(strings)))
+    return mix(np.add.reduceat(mix(strings), starts) + lengths.astype(np.uint64)).view(np.int64), starts, lengths
+
+
+def _inside(count: int, ranges: pa.StructArray | None) -> np.ndarray:
+    """Which of ``count`` positions lie in one of the ranges (``start``, ``length``)."""
+    edges = np.zeros(count + 1, np.int64)
+    if ranges is not None:
+        start, length = (ranges.field(k).to_numpy() for k in range(2))
+        np.add.at(edges, start, 1)
+        np.subtract.at(edges, start + length, 1)
+    return np.cumsum(edges[:-1]) > 0
+
+
 def _representatives(batch: pa.RecordBatch, row: int, strings: np.ndarray, least: np.ndarray) -> tuple[np.ndarray]:
-    return (np.unique(least[np.append(True, least[1:] != least[:-1])]).view(np.int64),)
+    return (np.unique(least[~_inside(len(least), batch.column(2)[row].values)]).view(np.int64),)
 
 
 def _shared_strings(batch: pa.RecordBatch, row: int, strings: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    shared = batch.column(2)[row].values.to_numpy().view(np.uint64)
-    at = np.flatnonzero(np.isin(least, shared))
+    shared = batch.column(3)[row].values.to_numpy().view(np.uint64)
+    at = np.flatnonzero(np.isin(least, shared) & ~_inside(len(least), batch.column(2)[row].values))
     return strings[at].view(np.int64), at
 
 
@@ -83,14 +110,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, at = text_buffer(batch.column(1).slice(lo, hi - lo))
             out = []
             for row, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True), lo):
-                starts = batch.column(2)[row].values
+                repeated = _inside(b - a, batch.column(2)[row].values)
+                starts = batch.column(3)[row].values
+                if starts is not None:
+                    repeated[starts.to_numpy()] = True
+                found = np.flatnonzero(repeated)
                 change = np.zeros(b - a + 1, np.int32)
-                if batch.column(3)[row].as_py():
-                    starts = pa.array(range(b - a - LENGTH + 1))
-                if starts is not None and len(starts):
-                    starts = starts.to_numpy()
-                    change[starts] += 1
-                    change[starts + LENGTH] -= 1
+                change[found] += 1
+                change[found + LENGTH] -= 1
                 covered = np.cumsum(change[:-1]) > 0
                 spans = int((covered & ~np.append(False, covered[:-1])).sum())
                 out.append((b - a, int(covered.sum()), spans, data[a:b][~covered].tobytes()))
@@ -98,6 +125,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))], names)
 
 
+def _held_earlier(found: DataFrame, name: str) -> DataFrame:
+    """The rows of ``found`` whose ``name`` also occurs under a smaller ``id``."""
+    first = cut_lineage(found.groupBy(name).agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select(name, "low"))
+    return found.join(first, name).filter("low < id")
+
+
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every text without the bytes of 50-byte strings that also start in a text with a smaller id.
 
@@ -107,19 +140,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     50 bytes stay whole.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    # Of equal texts only the first needs a search; the others are removed whole.
-    digest = F.unhex(F.sha2("text", 256))
-    firsts = cut_lineage(texts.groupBy(digest.alias("digest")).agg(F.min("id").alias("id")).select("id"))
-    searched = texts.join(firsts, "id", "left_semi")
+    number = pa.int64()
+
+    segments = cut_lineage(texts.mapInArrow(_per_text(_segments, ["id", "segment", "start", "length"], [number] * 3), "id long, segment long, start long, length long"))
+    copied = cut_lineage(_held_earlier(segments, "segment").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("copied")))
+    texts = texts.join(copied, "id", "left")
 
-    names = searched.mapInArrow(_per_text(_representatives, ["id", "name"], [pa.int64()]), "id long, name long")
-    common = cut_lineage(names.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("name"))
+    names = cut_lineage(texts.mapInArrow(_per_text(_representatives, ["id", "name"], [number]), "id long, name long"))
+    common = cut_lineage(names.groupBy("name").count().filter("count > 1").select("name"))
     listed = cut_lineage(names.join(common, "name").groupBy("id").agg(F.collect_list("name").alias("names")))
-    strings = searched.join(listed, "id").select("id", "text", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [pa.int64(), pa.int64()]), "id long, string long, start long")
-    origin = cut_lineage(strings.groupBy("string").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("string", "low"))
-    repeats = cut_lineage(strings.join(origin, "string").filter("low < id").groupBy("id").agg(F.collect_list("start").alias("starts")))
+    strings = cut_lineage(texts.join(listed, "id").select("id", "text", "copied", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [number] * 2), "id long, string long, start long"))
+    repeats = cut_lineage(_held_earlier(strings, "string").groupBy("id").agg(F.collect_list("start").alias("starts")))
 
-    whole = texts.join(firsts.withColumn("first", F.lit(True)), "id", "left").join(repeats, "id", "left")
-    copy = F.col("first").isNull() & (F.octet_length("text") >= LENGTH)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return whole.select("id", "text", "starts", copy.alias("copy")).mapInArrow(_remove, schema).withColumnRenamed("id", id_column)
+    return texts.join(repeats, "id", "left").select("id", "text", "copied", "starts").mapInArrow(_remove, schema).withColumnRenamed("id", id_column)
