@@ -26,13 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcost.llm.scratch import scratch_table
 from fleetcost.llm.words import byte_batches, mix, text_buffer
 from fleetcost.sources.snapshots import cut_lineage
 
 LENGTH = 50
 _HALF = LENGTH // 2
-#: One position in 64 begins a segment.
-_SEGMENT_BITS = 6
+#: One position in 32 begins a segment.
+_SEGMENT_BITS = 5
 _BYTES = np.random.default_rng(41).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -142,15 +143,18 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     number = pa.int64()
 
-    segments = cut_lineage(texts.mapInArrow(_per_text(_segments, ["id", "segment", "start", "length"], [number] * 3), "id long, segment long, start long, length long"))
-    copied = cut_lineage(_held_earlier(segments, "segment").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("copied")))
+    segments = texts.mapInArrow(_per_text(_segments, ["id", "segment", "start", "length"], [number] * 3), "id long, segment long, start long, length long")
+    with scratch_table(segments) as found:
+        copied = cut_lineage(_held_earlier(found, "segment").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("copied")))
     texts = texts.join(copied, "id", "left")
 
-    names = cut_lineage(texts.mapInArrow(_per_text(_representatives, ["id", "name"], [number]), "id long, name long"))
-    common = cut_lineage(names.groupBy("name").count().filter("count > 1").select("name"))
-    listed = cut_lineage(names.join(common, "name").groupBy("id").agg(F.collect_list("name").alias("names")))
-    strings = cut_lineage(texts.join(listed, "id").select("id", "text", "copied", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [number] * 2), "id long, string long, start long"))
-    repeats = cut_lineage(_held_earlier(strings, "string").groupBy("id").agg(F.collect_list("start").alias("starts")))
+    names = texts.mapInArrow(_per_text(_representatives, ["id", "name"], [number]), "id long, name long")
+    with scratch_table(names) as found:
+        common = cut_lineage(found.groupBy("name").count().filter("count > 1").select("name"))
+        listed = cut_lineage(found.join(common, "name").groupBy("id").agg(F.collect_list("name").alias("names")))
+    strings = texts.join(listed, "id").select("id", "text", "copied", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [number] * 2), "id long, string long, start long")
+    with scratch_table(strings) as found:
+        repeats = cut_lineage(_held_earlier(found, "string").groupBy("id").agg(F.collect_list("start").alias("starts")))
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return texts.join(repeats, "id", "left").select("id", "text", "copied", "starts").mapInArrow(_remove, schema).withColumnRenamed("id", id_column)
