@@ -4,8 +4,9 @@ One hash of every five-word shingle gives the whole signature: the hash range
 is divided into bins, each bin keeps its smallest hash, and an empty bin takes
 the value of a filled one chosen by hashing. Bands of the signature are bucket
 keys. In each bucket only the links from one centre to the other members are
-compared, so a bucket of n texts costs n comparisons and not n squared. Keys of
-two lengths give every text centres in wide and in narrow buckets.
+compared first, so a bucket of n texts costs n comparisons and not n squared.
+Keys of two lengths give every text centres in wide and in narrow buckets. Pairs
+that those comparisons leave open are few, and are settled afterwards.
 """
 
 from __future__ import annotations
@@ -100,21 +101,47 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
 
     Texts are linked when 100 * shared >= ``percent`` * joint shingles, and
     components follow links; the smallest id of a component is kept. Texts
-    without words, and null, have no shingles and are linked with nothing. A
-    link can only be missed between texts that are linked with none of the
-    centres of the buckets they share.
+    without words, and null, have no shingles and are linked with nothing.
     """
     prints = cut_lineage(fingerprints(documents, id_column, text_column))
     # Equal sets are one node from here on, however many copies there are.
-    nodes = cut_lineage(prints.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands")))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    nodes = cut_lineage(prints.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"), F.first("n_shingles").alias("size")))
+    members = nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
     centres = cut_lineage(members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1").select("bucket", "centre"))
-    stars = cut_lineage(members.join(centres, "bucket").filter("centre <> node").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
+    held = cut_lineage(members.join(centres, "bucket").filter("centre <> node"))
+    stars = cut_lineage(held.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
     involved = stars.select(F.col("a").alias("id")).union(stars.select(F.col("b").alias("id"))).distinct()
     # Merged at every size: the list of ids grows with the texts.
     texts = cut_lineage(documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).join(involved.hint("merge"), "id", "left_semi"))
-    groups = connected_components(compare(stars, texts).filter(F.col("shared") * 100 >= F.col("joint") * percent))
+    compared = cut_lineage(compare(stars, texts))
+    linked = F.col("shared") * 100 >= F.col("joint") * percent
+    groups = cut_lineage(connected_components(compared.filter(linked)))
+    # Texts that share a long key share both of its bands, so the bands hold every pair.
+    rest = cut_lineage(open_pairs(held.filter(F.col("band") < _BINS // BAND_ROWS), compared, groups, percent))
+    if not rest.isEmpty():
+        groups = connected_components(compared.filter(linked).union(compare(rest, texts).filter(linked)))
     classes = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     classes = cut_lineage(classes)
     component = F.coalesce("component", "id")
     return prints.select("id", "n_shingles", "digest").join(classes, "digest", "left").select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+
+
+def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that may be linked although the links to its centre did not join them.
+
+    Jaccard distance is a metric, so two texts whose distances to the centre
+    differ by more than the allowed distance cannot be linked, and neither can
+    texts whose sizes differ too much. Only members outside the centre's
+    component start a pair.
+    """
+    known = compared.select(F.col("a").alias("centre"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("joint")).alias("far"))
+    placed = held.join(known, ["centre", "node"]).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed.join(groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_component")), "centre", "left")
+    placed = cut_lineage(placed.withColumn("outside", F.col("component") != F.coalesce("centre_component", "centre")))
+    room = 1 - percent / 100 + 1e-9
+    x, y = placed.filter("outside").alias("x"), placed.alias("y")
+    near = F.abs(F.col("x.far") - F.col("y.far")) <= room
+    sizes = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+    once = ~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & near & sizes & once)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()

@@ -106,6 +106,23 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
     assert label[6] == 3 and near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_links_between_texts_that_share_a_common_passage_are_found(spark):
+    common = _prose(60, 20)
+    texts = []
+    for k in range(60):
+        own = _prose(40, 100 + k)
+        texts += [f"{common} {own}", f"{common} {own[: len(own) - 10 - 2 * k]} {_prose(1 + k % 9, 300 + k)}"]
+    sets = [_shingles(t) for t in texts]
+    label = list(range(len(texts)))
+    for _ in range(3):
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 75 * len(x | y):
+                    label[a] = label[b] = min(label[a], label[b])
+    rows = _rows(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert 60 < len(set(label)) < 120 and [rows[k]["component_id"] for k in range(len(texts))] == label
+
+
 def test_signature_agreement_estimates_similarity():
     a, b = _prose(1000, 1), _prose(1000, 1)[: -1500] + _prose(250, 8)
     x, y = shingle_sets(pa.array([a, b]))
