@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.operators import forecast, history
-from fleetcost.plans.registry import model_catalog
+from fleetcost.operators import forecast, history, saved_models
+from fleetcost.plans.registry import model_catalog, model_metadata
 from fleetcost.plans.work_orders import prepared
 from fleetcost.sources.snapshots import cut_lineage
 from fleetcost.sources.tables import Tables
@@ -83,3 +83,42 @@ def window_mean_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = forecast.forecast_summary(forecast.window_mean_scorer(fi.windows))
     valid = fi.attached.where(F.col("error").isNull()).select("request_id", "subsystem_name")
     return valid.join(summary, "request_id")
+
+
+def _saved_model_costs(spark: SparkSession, data_dir: str) -> tuple[ForecastInputs, DataFrame]:
+    fi = ForecastInputs(spark, data_dir)
+    inputs = cut_lineage(saved_models.forecast_inputs(fi.attached, fi.steps, fi.windows))
+    keys = ["request_id", "step", "date", "age_months", "mileage_km"]
+    return fi, saved_models.score_windows(inputs, Tables(spark, data_dir).model_weights, keys)
+
+
+def forecast_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every step of every valid request, by the weights and scalers that training saved."""
+    _, costs = _saved_model_costs(spark, data_dir)
+    return costs.select("request_id", "step", "date", "cost", "age_months", "mileage_km")
+
+
+def forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request that a saved model can serve: its subsystem, steps and the summary of its forecast costs."""
+    _, costs = _saved_model_costs(spark, data_dir)
+    costs = cut_lineage(costs)
+    steps = costs.groupBy("request_id", F.col("subsystem").alias("subsystem_name")).agg(F.count("*").alias("steps"))
+    return steps.join(forecast.forecast_summary(costs), "request_id")
+
+
+def forecast_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested response per request, with its JSON text; errors carry only the error."""
+    fi, costs = _saved_model_costs(spark, data_dir)
+    costs = cut_lineage(costs)
+    served = costs.select("request_id", F.lit(True).alias("_served")).distinct()
+    error = F.coalesce("error", F.when(F.col("_served").isNull(), "short_history"))
+    attached = fi.attached.join(served, "request_id", "left").withColumn("error", error)
+    return forecast.forecast_responses(attached, fi.steps, costs.select("request_id", "step", "cost"), fi.catalog)
+
+
+def monitor_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each saved sequence model on costs recorded after its training, beside the error reported then."""
+    t = Tables(spark, data_dir)
+    saved = saved_models.saved_sequence_models(t.model_weights, t.model_files)
+    samples = cut_lineage(saved_models.later_windows(forecast_history(spark, data_dir), saved))
+    return saved_models.monitor_saved_models(saved, samples, t.model_weights, model_metadata(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Model jobs: fit, save, score and report per-subsystem cost models, and score forecasts.
+"""Model jobs: fit, save, score and report per-subsystem cost models.
 
 Training reads prepared series, builds features and scalers in Spark, and
 fits every series in grouped jobs. ``train_all`` works through the
@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost import STORAGE_LAYOUT
-from fleetcost.operators import features, forecast, history, models, registry, reports
+from fleetcost.operators import features, history, models, registry, reports
 from fleetcost.operators.features import SEQUENCE_FEATURES, SEQUENCE_LENGTH, TREE_FEATURES
 from fleetcost.operators.series import framed_series, position
-from fleetcost.plans.forecasts import ForecastInputs
 from fleetcost.plans.work_orders import prepared
 from fleetcost.sources.snapshots import publish, read_current
 from fleetcost.sources.tables import Tables
@@ -235,55 +234,10 @@ def retrain_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrained.join(todo, "subsystem")
 
 
-def forecast_models(history_rows: DataFrame, subsystems: DataFrame, sequence_options: dict | None = None):
-    """Sequence models and scalers fitted on the forecast history of the given subsystems."""
-    rows = history_rows.join(subsystems, "subsystem", "left_semi").select(
-        F.col("position").cast("long").alias("row_id"), "subsystem", "event_ts",
-        "pm_labour_cost", "pm_parts_cost", "cm_labour_cost", "cm_parts_cost", "age_months", "mileage_km",
-    )
-    inputs = SeriesInputs(rows, "forecast_features")
-    fitted = publish(models.fit_sequence_models(inputs.scaled, sequence_options), "forecast_models")
-    return fitted, inputs.scalers
-
-
-def scored_forecasts(spark: SparkSession, data_dir: str, salt_buckets: int = 16):
-    """Every step of every valid request scored by its subsystem's sequence model."""
-    fi = ForecastInputs(spark, data_dir)
-    wanted = fi.attached.where(F.col("error").isNull()).select(F.col("subsystem_name").alias("subsystem")).distinct()
-    fitted, scalers = forecast_models(fi.history, wanted)
-    windows = fi.windows.join(fi.steps.select("request_id", "step", F.col("subsystem_name").alias("subsystem")), ["request_id", "step"])
-    keyed = windows.withColumns(
-        {"_key": F.col("request_id") * 64 + F.col("step"), "inputs": F.col("window"), "label": F.lit(0.0)}
-    )
-    scaled = models.scale_samples(keyed, scalers)
-    raw = models.score_sequence_windows(scaled, fitted, "_key", salt_buckets)
-    costs = scaled.select("subsystem", "request_id", "step", "_key", "y_mean", "y_scale").join(
-        raw.withColumnRenamed("key", "_key"), ["subsystem", "_key"]
-    )
-    scored = costs.select("request_id", "step", (F.col("scaled_prediction") * F.col("y_scale") + F.col("y_mean")).alias("cost"))
-    return fi, scored
-
-
-def forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid request: its subsystem, steps and the summary of its forecast costs."""
-    fi, scored = scored_forecasts(spark, data_dir)
-    summary = forecast.forecast_summary(scored)
-    steps = scored.groupBy("request_id").agg(F.count("*").alias("steps"))
-    return fi.attached.where(F.col("error").isNull()).select("request_id", "subsystem_name").join(summary, "request_id").join(steps, "request_id")
-
-
-def forecast_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One nested response per request, with its JSON text; errors carry only the error."""
-    fi, scored = scored_forecasts(spark, data_dir)
-    return forecast.forecast_responses(fi.attached, fi.steps, scored, fi.catalog)
-
-
 __all__ = [
     "fit_boosted_trees",
     "fit_forests",
     "fit_sequence_models",
-    "forecast_costs",
-    "forecast_responses",
     "retrain_stale_models",
     "score_sequences",
     "score_trees",

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost import STORAGE_LAYOUT
 from fleetcost.operators import labels, mileage, reports, work_orders
 from fleetcost.operators.prepare import prepare_work_orders as prepare
-from fleetcost.sources.snapshots import publish
-from fleetcost.sources.tables import Tables
+from fleetcost.sources.snapshots import publish, read_current
+from fleetcost.sources.tables import Tables, inputs_version
 
 PREPARED_TABLE = "prepared_work_orders"
+PREPARED_INPUTS = ["work_orders", "keyword_rules", "subsystem_lookup", "distance_driven"]
 CLEAN_TABLE = "clean_work_orders"
 QUARANTINE_TABLE = "quarantined_work_orders"
 
@@ -132,15 +134,21 @@ def quarantine_work_orders(spark: SparkSession, data_dir: str, root: str | None
     return quarantined
 
 
+def _prepared_name(spark: SparkSession, data_dir: str) -> str:
+    return f"{PREPARED_TABLE}-layout{STORAGE_LAYOUT}-{inputs_version(spark, data_dir, PREPARED_INPUTS)}"
+
+
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared work-order table, built from the raw tables (not published)."""
-    t = Tables(spark, data_dir)
-    return prepare(t.work_orders, t.keyword_rules, t.subsystem_lookup, t.distance_driven)
+    """The prepared work-order table: the written one while its input files are unchanged, else a new one."""
+    written = read_current(spark, _prepared_name(spark, data_dir))
+    return prepare_work_orders(spark, data_dir) if written is None else written
 
 
 def prepare_work_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the prepared table and publish it as the new current version for training and forecasts."""
-    return publish(prepared(spark, data_dir), PREPARED_TABLE, root)
+    """Build the prepared table and publish it as the current version for training, forecasts and reports."""
+    t = Tables(spark, data_dir)
+    table = prepare(t.work_orders, t.keyword_rules, t.subsystem_lookup, t.distance_driven)
+    return publish(table, _prepared_name(spark, data_dir), root)
 
 
 def pm_cm_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

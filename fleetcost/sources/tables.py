@@ -9,6 +9,8 @@ pruned read schema.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,6 +117,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def inputs_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A name for the present state of some tables, from the path, size and time of all their files.
+
+    Spark lists the files and adds up their hashes; no file is opened.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = listing.load([table_path(data_dir, name) for name in names]).select("path", "length", "modificationTime")
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    other = F.xxhash64("modificationTime", "length", "path").cast("decimal(38,0)")
+    return hashlib.sha1(repr(tuple(files.agg(F.count("*"), F.sum(one), F.sum(other)).first())).encode()).hexdigest()[:16]
+
+
 class Tables:
     """Lazy access to the tables of one data folder, read once per job."""
 
