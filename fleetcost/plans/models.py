@@ -148,26 +148,38 @@ def metadata_rows(inputs: SeriesInputs, fitted: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(series_rows: DataFrame) -> str:
-    """A digest of the training data: rows, cost total and date range, from one aggregation."""
-    facts = series_rows.agg(
-        F.count("*"), F.sum("pm_labour_cost"), F.sum("cm_parts_cost"), F.min("event_ts"), F.max("event_ts"),
-        F.bit_xor(F.xxhash64("subsystem", "event_ts", "row_id")),
-    ).first()
-    return hashlib.sha1(repr(tuple(facts)).encode()).hexdigest()[:16]
+def _fingerprint(series_rows: DataFrame, *options) -> str:
+    """A digest of every column of the training data and of the options, from one aggregation.
+
+    Row hashes are added as whole numbers, so the order of the rows does not matter.
+    """
+    columns = sorted(series_rows.columns)
+    sums = [F.sum(F.xxhash64(*order).cast("decimal(38,0)")) for order in (columns, columns[::-1])]
+    facts = series_rows.agg(F.count("*"), *sums).first()
+    return hashlib.sha1(repr((tuple(facts), options)).encode()).hexdigest()[:16]
+
+
+def _publish_trained(table: DataFrame, name: str, keep_others: bool) -> None:
+    """Publish newly trained rows, with the current rows of all other subsystems if ``keep_others``."""
+    current = read_current(table.sparkSession, name) if keep_others else None
+    if current is not None:
+        others = current.join(table.select("subsystem").distinct(), "subsystem", "left_anti")
+        table = table.unionByName(others, allowMissingColumns=True)
+    publish(table, name)
 
 
-def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_options: dict | None = None) -> DataFrame:
+def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_options: dict | None = None, keep_others: bool = False) -> DataFrame:
     """Train, evaluate and save every series, bucket by bucket; return the metadata of all series.
 
     The series rows are published first, so every bucket reads them instead
     of recomputing the prepared table. Each bucket's models and metadata are
     published under a run folder keyed by a fingerprint of the data; a bucket
-    already published is skipped.
+    already published is skipped. With ``keep_others``, saved models and metadata
+    of subsystems that are not in ``series_rows`` stay current.
     """
     spark = series_rows.sparkSession
     series_rows = publish(series_rows, f"{name}_series")
-    run = f"{name}-layout{STORAGE_LAYOUT}-{_fingerprint(series_rows)}"
+    run = f"{name}-layout{STORAGE_LAYOUT}-{_fingerprint(series_rows, buckets, sorted((sequence_options or {}).items()))}"
     bucket_of = F.pmod(F.xxhash64("subsystem"), F.lit(buckets))
     for b in range(buckets):
         done = read_current(spark, f"{run}/metadata_{b}")
@@ -187,8 +199,9 @@ def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_o
     for b in range(buckets):
         part = read_current(spark, f"{run}/models_{b}")
         saved_models = part if saved_models is None else saved_models.unionByName(part)
-    publish(saved_models, MODEL_TABLE)
-    return publish(metadata, METADATA_TABLE)
+    _publish_trained(saved_models, MODEL_TABLE, keep_others)
+    _publish_trained(metadata, METADATA_TABLE, keep_others)
+    return metadata
 
 
 def work_order_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +236,7 @@ def retrain_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
     stale = registry.stale_models(catalog, subsystems).select("subsystem", F.lit("stale").alias("reason"))
     todo = publish(missing.unionByName(stale), "retrain_targets")
     series = work_order_series(spark, data_dir).join(todo.select("subsystem"), "subsystem", "left_semi")
-    retrained = train_series(series, "retrain")
+    retrained = train_series(series, "retrain", keep_others=True)
     kept = registry.model_metadata(t.model_files).join(todo, "subsystem", "left_anti").select(
         "subsystem", "model_type", F.lit("kept").alias("status"), "original_records"
     )

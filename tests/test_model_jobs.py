@@ -6,9 +6,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetcost.operators import forecast
-from fleetcost.plans.models import train_series
+from fleetcost.plans.models import METADATA_TABLE, MODEL_TABLE, _fingerprint, train_series
+from fleetcost.sources.snapshots import read_current
 
 
 def _series_rows(spark, sizes: dict[str, int]):
@@ -51,6 +53,18 @@ def test_training_resumes_from_published_buckets(spark, trained):
     assert again == meta
 
 
+def test_retraining_keeps_other_models_and_notices_every_changed_column(spark, trained):
+    rows, _ = trained
+    train_series(rows, "test_train", buckets=2, sequence_options={"epochs": 3})
+    before = {(r.subsystem, r.kind) for r in read_current(spark, MODEL_TABLE).collect()}
+    short = rows.filter("subsystem = 'Short'")
+    train_series(short, "test_retrain", buckets=1, keep_others=True)
+    assert {(r.subsystem, r.kind) for r in read_current(spark, MODEL_TABLE).collect()} == before
+    assert sorted(r.subsystem for r in read_current(spark, METADATA_TABLE).collect()) == ["Long", "Short", "Single"]
+    prints = {_fingerprint(short), *(_fingerprint(short.withColumn(c, F.col(c) + 1)) for c in ("pm_parts_cost", "cm_labour_cost", "age_months", "mileage_km"))}
+    assert len(prints) == 5 and _fingerprint(short.orderBy(F.desc("row_id"))) == _fingerprint(short)
+
+
 def test_forecast_summary_of_rounded_step_costs(spark):
     scored = spark.createDataFrame([(1, 0, 10.0), (1, 1, 12.5), (1, 2, 9.25), (2, 0, 2.675)], "request_id long, step int, cost double")
     got = {r.request_id: r for r in forecast.forecast_summary(scored).collect()}
