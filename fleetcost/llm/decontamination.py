@@ -1,10 +1,10 @@
-"""Finding benchmark passages in documents, also slightly edited ones.
+"""Finding benchmark passages in documents, also edited ones.
 
-Word windows of documents and of benchmark items are embedded by a random walk
-that copies a word and then moves on or stays, as a random bit of that word
-says. Windows a few edits apart fall into step again, so their embeddings
-differ in few places, and keys made of a few sampled places often agree. Every
-key match is then confirmed by the exact edit distance to the whole item.
+Texts are compared as lower-case words with single blanks between them. Runs of
+a few bytes that a document shares with an item are counted per alignment of
+the two. Where enough of them agree, a lower bound of the edit distance is
+computed for many places at once, and what is left is confirmed by the exact
+edit distance to the whole item.
 """
 
 from __future__ import annotations
@@ -12,88 +12,125 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.words import ALPHANUMERIC, byte_batches, mix, text_buffer, word_hashes
+from fleetcost.llm.words import byte_batches
 
 #: Shorter items are everyday phrases; finding one in a document does not show a leak.
 MIN_ITEM_WORDS = 8
 MAX_EDITS = 0.2
-WALKS, KEYS_PER_WALK, PLACES = 3, 6, 8
-#: A match is only looked at closely where this share of the item's words is intact.
-MIN_INTACT = 0.4
+#: Share of the copies with ``MAX_EDITS`` edits at random places that have to be found.
+RECALL = 0.99
+GRAM_SIZES = (7, 6, 5, 4, 3, 2, 1)
+#: Alignments of a text and an item are counted together in bands of so many bytes.
+BAND = 32
 ITEMS_PER_BLOCK = 2000
-_FILTER_BITS = 22
+_CELLS = 1 << 22
+_SLOT_BITS = 20
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _ID_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
 _GAPS = re.compile(r"[\W_]+")
 
 
-def window_size(n_words: int) -> int:
-    """A power of two so small that any stretch of ``n_words`` words holds a whole aligned window."""
-    return 1 << int((n_words + 1) // 2).bit_length() - 1
-
-
-@lru_cache(maxsize=16)
-def _sampling(size: int) -> list[tuple[np.uint64, np.ndarray, np.ndarray]]:
-    rng = np.random.default_rng([37, size])
-    # A walk takes two steps a word; places are sampled where nearly all walks still copy words.
-    return [
-        (
-            rng.integers(1, 1 << 63, dtype=np.uint64) | np.uint64(1),
-            np.array([rng.permutation(max(PLACES, size + size // 4))[:PLACES] for _ in range(KEYS_PER_WALK)]),
-            rng.integers(1, 1 << 63, (KEYS_PER_WALK, PLACES), dtype=np.uint64) | np.uint64(1),
-        )
-        for _ in range(WALKS)
-    ]
-
-
-def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Bucket keys, one column per sample, of the windows of ``size`` words at ``starts``."""
-    padded = np.append(words, np.uint64(0))
-    keys = []
-    for seed, places, weights in _sampling(size):
-        at, end = starts.copy(), starts + size
-        sampled = np.zeros((KEYS_PER_WALK, len(starts)), np.uint64)
-        for step in range(places.max() + 1):
-            if step % 64 == 0:
-                bits = np.append(mix(words * seed + np.uint64(step)), np.uint64(0))
-            symbols = np.where(at < end, padded[at], np.uint64(1))
-            for key, place in np.argwhere(places == step):
-                sampled[key] += symbols * weights[key, place]
-            at += ((bits[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64)
-            np.minimum(at, end, out=at)
-        keys += [mix(s + np.uint64(len(keys) + k)) for k, s in enumerate(sampled)]
-    return np.array(keys).T
+def plain(text: str) -> str:
+    """Lower-case words with single blanks between them."""
+    return _GAPS.sub(" ", text.lower()).strip()
+
+
+@lru_cache(maxsize=4096)
+def _intact_grams(n_chars: int, quarter_bytes: int) -> tuple[int, int]:
+    edits = int(MAX_EDITS * n_chars)
+    places = np.sort(np.random.default_rng(n_chars).random((4000, n_chars)).argsort(axis=1)[:, :edits], axis=1)
+    gaps = np.diff(places, axis=1, prepend=-1, append=n_chars) - 1
+    for size in GRAM_SIZES:
+        intact = np.maximum(gaps * quarter_bytes // 4 - size + 1, 0).sum(axis=1)
+        least = int(np.quantile(intact, 1 - RECALL, method="lower"))
+        if least:
+            break
+    return size, max(1, least)
+
+
+def gram_rule(item: str) -> tuple[int, int]:
+    """The longest byte runs, and how many of them, that ``RECALL`` of the edited copies still share with an item."""
+    # Lengths are rounded down to a few steps, which asks for fewer runs than the item would allow.
+    n = min(len(item), 2048)
+    step = max(0, n.bit_length() - 5)
+    return _intact_grams(n >> step << step, 4 * len(item.encode()) // len(item))
+
+
+def _grams(data: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes from each byte on, as one number."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    return np.ndarray((len(data),), "<u8", padded, strides=(1,)) & np.uint64((1 << 8 * size) - 1)
+
+
+class GramTable(NamedTuple):
+    """Byte runs of items by hash slot: the item and the place in it of each."""
+
+    size: int
+    first: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, size: int, runs: list[tuple[int, np.ndarray]]) -> GramTable:
+        slots = np.concatenate([cls.slots(grams) for _, grams in runs])
+        item = np.repeat([i for i, _ in runs], [len(grams) for _, grams in runs])
+        place = np.concatenate([np.arange(len(grams)) for _, grams in runs])
+        order = np.argsort(slots, kind="stable")
+        return cls(size, np.searchsorted(slots[order], np.arange((1 << _SLOT_BITS) + 1)).astype(np.int32), item[order], place[order])
+
+    @staticmethod
+    def slots(grams: np.ndarray) -> np.ndarray:
+        return ((grams * _SPREAD) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+    def hits(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte in ``data`` and entry of this table, for every run that both have."""
+        slots = self.slots(_grams(data, self.size))
+        count = self.first[slots + 1] - self.first[slots]
+        at = np.flatnonzero(count)
+        count, entry = count[at], self.first[slots[at]]
+        return np.repeat(at, count), np.arange(count.sum()) + np.repeat(entry - np.cumsum(count) + count, count)
+
+
+class Index(NamedTuple):
+    """Plain items and what is needed to find them."""
+
+    items: list[str]
+    least: np.ndarray
+    edited: list[GramTable]
+    #: Per 64 characters of an item, the places of each character, told apart by their lowest eight bits.
+    masks: np.ndarray
+    first_mask: np.ndarray
 
 
 @lru_cache(maxsize=2)
-def _index(items: tuple[str, ...]) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per window size: a bit table of known keys, the sorted keys, and each key's item and first word."""
-    words, _, first = word_hashes(*text_buffer(pa.array(items, pa.string())), ALPHANUMERIC)
-    by_size: dict[int, list] = {}
-    for item, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
-        if b - a >= MIN_ITEM_WORDS:
-            size = window_size(b - a)
-            starts = np.arange(a, b - size + 1)
-            keys = window_keys(words, starts, size)
-            by_size.setdefault(size, []).append((keys.ravel(), np.full(keys.size, item), np.repeat(starts - a, keys.shape[1])))
-    index = []
-    for size, parts in by_size.items():
-        keys, item, shift = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort(keys)
-        known = np.zeros(1 << _FILTER_BITS, bool)
-        known[keys >> np.uint64(64 - _FILTER_BITS)] = True
-        index.append((size, known, keys[order], item[order], shift[order]))
-    return index
+def _index(texts: tuple[str, ...]) -> Index:
+    items = [plain(t) for t in texts]
+    least = np.ones(len(items), np.int64)
+    edited: dict[int, list] = {}
+    masks, first_mask = [np.zeros(256, np.uint64)], np.zeros(len(items), np.int64)
+    for k, item in enumerate(items):
+        data = np.frombuffer(item.encode(), np.uint8)
+        if item.count(" ") + 1 >= MIN_ITEM_WORDS:
+            size, least[k] = gram_rule(item)
+            edited.setdefault(size, []).append((k, _grams(data, size)[: len(data) - size + 1]))
+            first_mask[k] = len(masks)
+            codes = _low_bytes(item)
+            for lo in range(0, len(item), 64):
+                masks.append(np.zeros(256, np.uint64))
+                np.bitwise_or.at(masks[-1], codes[lo : lo + 64], np.uint64(1) << np.arange(len(codes[lo : lo + 64]), dtype=np.uint64))
+    tables = [GramTable.of(size, runs) for size, runs in edited.items()]
+    return Index(items, least, tables, np.array(masks).ravel(), first_mask)
 
 
-def plain(text: str) -> str:
-    """Lower-case words with single blanks between them."""
-    return _GAPS.sub(" ", text.lower()).strip()
+def _low_bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint8)
 
 
 def edits_inside(pattern: str, text: str) -> int:
@@ -116,32 +153,101 @@ def edits_inside(pattern: str, text: str) -> int:
     return best
 
 
-def _candidates(words: np.ndarray, first: np.ndarray, index: list) -> set[tuple[int, int, int]]:
-    """(text, item, word where the item would begin) of every key match."""
-    found = set()
-    for size, known, keys, items, shifts in index:
-        counts = np.diff(first) // size
-        text = np.repeat(np.arange(len(counts)), counts)
-        starts = first[text] + size * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
-        if not len(starts):
-            continue
-        seen = window_keys(words, starts, size)
-        row, column = np.nonzero(known[seen >> np.uint64(64 - _FILTER_BITS)])
-        lo, hi = (np.searchsorted(keys, seen[row, column], side=side) for side in ("left", "right"))
-        for k in np.flatnonzero(hi > lo):
-            window = row[k]
-            found.update((int(text[window]), int(items[m]), int(starts[window] - shifts[m])) for m in range(lo[k], hi[k]))
-    return found
+def _fewest_edits(masks: np.ndarray, row: np.ndarray, length: np.ndarray, codes: np.ndarray, at: np.ndarray, steps: int) -> np.ndarray:
+    """``edits_inside`` for many patterns of up to 64 characters, each in the ``steps`` characters from ``at`` on."""
+    up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+    last, one = (length - 1).astype(np.uint64), np.uint64(1)
+    score = length.copy()
+    best = score.copy()
+    for step in range(steps):
+        equal = masks[row + codes[at + step]]
+        vertical = equal | down
+        horizontal = (((equal & up) + up) ^ up) | equal
+        more, less = down | ~(horizontal | up), up & horizontal
+        score += ((more >> last) & one).astype(np.int64) - ((less >> last) & one).astype(np.int64)
+        more, less = more << one, less << one
+        up, down = less | ~(vertical | more), more & vertical
+        np.minimum(best, score, out=best)
+    return best
+
+
+def _near(index: Index, codes: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Which places may hold their item: the parts of an item never need more edits than the whole."""
+    keep = np.ones(len(item), bool)
+    size = np.array([len(i) for i in index.items])
+    order = np.argsort(size[item], kind="stable")
+    for lo in range(0, len(order), 4096):
+        left = order[lo : lo + 4096]
+        total = np.zeros(len(left), np.int64)
+        part = 0
+        while len(left):
+            n = size[item[left]]
+            spare = int(MAX_EDITS * n.max())
+            steps = 64 + 2 * BAND + 2 * spare
+            at = np.clip(begin[left] - spare + 64 * part, 0, max(0, len(codes) - steps))
+            length = np.minimum(64, n - 64 * part)
+            total += _fewest_edits(index.masks, 256 * (index.first_mask[item[left]] + part), length, codes, at, min(steps, len(codes)))
+            far = total > MAX_EDITS * n
+            keep[left[far]] = False
+            part += 1
+            go_on = ~far & (n > 64 * part)
+            left, total = left[go_on], total[go_on]
+    return keep
+
+
+def _alignments(index: Index, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Items, and the first byte of the two bands where each would begin, with enough shared byte runs."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for table in index.edited:
+        names, local = np.unique(table.item, return_inverse=True)
+        longest = int(table.place.max()) + table.size
+        reach = longest + int(2 * MAX_EDITS * longest) + 2 * BAND
+        step = max(reach, _CELLS * BAND // len(names) // 4)
+        shift = -(-longest // BAND) * BAND
+        for lo in range(0, len(data), step):
+            piece = data[lo : lo + step + reach]
+            at, entry = table.hits(piece)
+            bands = (len(piece) + shift) // BAND + 2
+            count = np.bincount(local[entry] * bands + (at - table.place[entry] + shift) // BAND, minlength=len(names) * bands).reshape(len(names), bands)
+            count[:, :-1] += count[:, 1:].copy()
+            item, band = np.nonzero(count >= index.least[names][:, None])
+            found.append((names[item], lo + band * BAND - shift))
+    item, begin = (np.concatenate(column) for column in zip(*found, strict=True))
+    return item, begin
+
+
+def leaks_in(texts: list[str], index: Index) -> dict[tuple[int, int], int]:
+    """Fewest edits by text and item, for every item that a text contains."""
+    texts = [plain(t) for t in texts]
+    joined = " ".join(texts) + " "
+    data = np.frombuffer(joined.encode(), np.uint8)
+    first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    char = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1
+    best: dict[tuple[int, int], int] = {}
+    item, begin = _alignments(index, data)
+    begin = np.where(begin < 0, begin, char[np.clip(begin, 0, len(char) - 1)])
+    near = _near(index, _low_bytes(joined), item, begin)
+    for k, at in zip(item[near].tolist(), begin[near].tolist(), strict=True):
+        pattern = index.items[k]
+        allowed = int(MAX_EDITS * len(pattern))
+        lo, hi = at - allowed, at + len(pattern) + 2 * BAND + allowed
+        for text in range(max(0, int(np.searchsorted(first, lo, side="right")) - 1), min(len(texts), int(np.searchsorted(first, hi)))):
+            if len(texts[text]) >= len(pattern) - allowed and best.get((text, k)) != 0:
+                edits = edits_inside(pattern, texts[text][max(0, lo - int(first[text])) : max(0, hi - int(first[text]))])
+                if edits <= allowed:
+                    best[text, k] = min(edits, best.get((text, k), edits))
+    return best
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item that the document contains: ``item_id`` and the number of ``edits``.
 
     An item counts as contained when at most a fifth of its characters have to
-    be edited to find it, whatever the case, punctuation and white space, and
-    two fifths of its words are intact.
-    Items under eight words, and null texts, match nothing. The benchmark is
-    read in blocks of bounded size, each searched for in all documents.
+    be edited to find it, whatever the case, punctuation and white space. Of
+    copies with that many edits at random places, ``RECALL`` are found, and
+    more of those with fewer edits. Items under eight words, and null texts,
+    match nothing. The benchmark is read in blocks of bounded size, each
+    searched for in all documents.
     """
     items = benchmark.filter(F.length("text") > 0).select("item_id", "text").distinct()
     blocks = max(1, -(-items.count() // ITEMS_PER_BLOCK))
@@ -159,23 +265,10 @@ def _find_block(documents: DataFrame, rows: list, benchmark: DataFrame, id_colum
     schema = f"{id_column} {documents.schema[id_column].dataType.simpleString()}, item_id {item_type}, edits int"
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, patterns = _index(texts), [plain(t) for t in texts]
-        item_words, _, item_first = word_hashes(*text_buffer(pa.array(texts, pa.string())), ALPHANUMERIC)
+        index = _index(texts)
         for batch in batches:
             for lo, hi in byte_batches(batch.column(1)):
-                data, at = text_buffer(batch.column(1).slice(lo, hi - lo))
-                words, starts, first = word_hashes(data, at, ALPHANUMERIC)
-                best: dict[tuple[int, int], int] = {}
-                for text, item, begin in _candidates(words, first, index):
-                    pattern, own = patterns[item], item_words[item_first[item] : item_first[item + 1]]
-                    n_words, spare = len(own), 3 + len(own) // 4
-                    a, b = max(first[text], begin - spare), min(first[text + 1], begin + n_words + spare)
-                    if np.isin(own, words[a:b]).mean() < MIN_INTACT:
-                        continue
-                    stop = starts[b] if b < first[text + 1] else at[text + 1]
-                    edits = edits_inside(pattern, plain(data[starts[a] : stop].tobytes().decode(errors="ignore")))
-                    if edits <= MAX_EDITS * len(pattern):
-                        best[text, item] = min(edits, best.get((text, item), edits))
+                best = leaks_in([t or "" for t in batch.column(1).slice(lo, hi - lo).to_pylist()], index)
                 if best:
                     keys = batch.column(0).take(pa.array([lo + text for text, _ in best]))
                     yield pa.RecordBatch.from_arrays([keys, pa.array([ids[item] for _, item in best], _ID_TYPES.get(item_type)), pa.array(list(best.values()), pa.int32())], [id_column, "item_id", "edits"])

@@ -172,6 +172,36 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark, nothing):
     assert decontamination.find_leaks(docs, benchmark.filter("false")).count() == 0
 
 
+def _mistyped(text: str, rng: random.Random) -> str:
+    """A fifth of the characters replaced, left out or doubled."""
+    letters = list(text)
+    for at in rng.sample(range(len(letters)), len(letters) // 5):
+        letters[at] = rng.choice(["", rng.choice("qrstuvwxyz"), letters[at] * 2])
+    return "".join(letters)
+
+
+def _reworded(text: str, rng: random.Random) -> str:
+    """Whole words replaced, with up to a fifth of the characters."""
+    words, left = text.split(), len(text) // 5
+    for at in rng.sample(range(len(words)), len(words)):
+        if len(words[at]) <= left:
+            left -= len(words[at])
+            words[at] = "".join(rng.choices("qrstuvwxyz", k=len(words[at])))
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("edit", [_mistyped, _reworded])
+def test_edited_items_are_found_wherever_they_stand(spark, edit):
+    """The edited passages are made up for the test."""
+    rng = random.Random(8)
+    items = [_prose(rng.randint(15, 60), 1000 + k) for k in range(400)]
+    texts = [(k, f"{_prose(rng.randint(0, 40), 2000 + k)} {edit(item, rng)} {_prose(30, 3000 + k)}") for k, item in enumerate(items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id int, text string"), benchmark).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found)
+    assert len(found) >= decontamination.RECALL * len(items)
+
+
 def test_edits_inside_equals_the_textbook_recurrence():
     rng = random.Random(1)
     for _ in range(200):
