@@ -4,12 +4,14 @@ Texts are compared as lower-case words with single blanks between them. Runs of
 a few bytes that a document shares with an item are counted per alignment of
 the two. Where enough of them agree, a lower bound of the edit distance is
 computed for many places at once, and what is left is confirmed by the exact
-edit distance to the whole item.
+edit distance to the whole item. Byte runs need no word boundaries, so scripts
+without blanks are searched in the same way.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 
 from fleetcost.llm.words import byte_batches
 
-#: Shorter items are everyday phrases; finding one in a document does not show a leak.
-MIN_ITEM_WORDS = 8
+#: Items with fewer words and fewer bytes are everyday phrases, a few edits away from many others: only exact copies count.
+MIN_EDITED_WORDS, MIN_EDITED_BYTES = 8, 40
 MAX_EDITS = 0.2
 #: Share of the copies with ``MAX_EDITS`` edits at random places that have to be found.
 RECALL = 0.99
@@ -34,12 +36,28 @@ _CELLS = 1 << 22
 _SLOT_BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _ID_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}
-_GAPS = re.compile(r"[\W_]+")
+#: Combining marks belong to the letter before them, as the vowel signs of Thai and Hindi do.
+_MARKS = "".join(c for c in map(chr, range(0x300, 0xFE00)) if unicodedata.category(c)[0] == "M")
+#: Gaps other than a single blank.
+_GAPS = re.compile(rf"[^\w {_MARKS}][^\w{_MARKS}]*| [^\w{_MARKS}]+")
+#: A character of a script that puts blanks between words: not Thai, Lao, Burmese, Khmer, Japanese or Chinese.
+_SPACED = "[^ \u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
 
 
 def plain(text: str) -> str:
     """Lower-case words with single blanks between them."""
-    return _GAPS.sub(" ", text.lower()).strip()
+    return _GAPS.sub(" ", text.lower().replace("_", " ")).strip()
+
+
+def allows_edits(item: str) -> bool:
+    """Whether edited copies of a plain item show a leak."""
+    return item.count(" ") + 1 >= MIN_EDITED_WORDS or len(item.encode()) >= MIN_EDITED_BYTES
+
+
+def whole_words(item: str) -> re.Pattern:
+    """Finds a plain item where it does not begin or end inside a word."""
+    before, after = (rf"(?<!{_SPACED})", rf"(?!{_SPACED})")
+    return re.compile((before if re.match(_SPACED, item[0]) else "") + re.escape(item) + (after if re.match(_SPACED, item[-1]) else ""))
 
 
 @lru_cache(maxsize=4096)
@@ -104,6 +122,7 @@ class Index(NamedTuple):
     items: list[str]
     least: np.ndarray
     edited: list[GramTable]
+    exact: list[GramTable]
     #: Per 64 characters of an item, the places of each character, told apart by their lowest eight bits.
     masks: np.ndarray
     first_mask: np.ndarray
@@ -114,10 +133,11 @@ def _index(texts: tuple[str, ...]) -> Index:
     items = [plain(t) for t in texts]
     least = np.ones(len(items), np.int64)
     edited: dict[int, list] = {}
+    exact: dict[int, list] = {}
     masks, first_mask = [np.zeros(256, np.uint64)], np.zeros(len(items), np.int64)
     for k, item in enumerate(items):
         data = np.frombuffer(item.encode(), np.uint8)
-        if item.count(" ") + 1 >= MIN_ITEM_WORDS:
+        if allows_edits(item):
             size, least[k] = gram_rule(item)
             edited.setdefault(size, []).append((k, _grams(data, size)[: len(data) - size + 1]))
             first_mask[k] = len(masks)
@@ -125,8 +145,11 @@ def _index(texts: tuple[str, ...]) -> Index:
             for lo in range(0, len(item), 64):
                 masks.append(np.zeros(256, np.uint64))
                 np.bitwise_or.at(masks[-1], codes[lo : lo + 64], np.uint64(1) << np.arange(len(codes[lo : lo + 64]), dtype=np.uint64))
-    tables = [GramTable.of(size, runs) for size, runs in edited.items()]
-    return Index(items, least, tables, np.array(masks).ravel(), first_mask)
+        elif item:
+            size = min(8, len(data))
+            exact.setdefault(size, []).append((k, _grams(data, size)[:1]))
+    tables = ([GramTable.of(size, runs) for size, runs in by_size.items()] for by_size in (edited, exact))
+    return Index(items, least, *tables, np.array(masks).ravel(), first_mask)
 
 
 def _low_bytes(text: str) -> np.ndarray:
@@ -224,6 +247,12 @@ def leaks_in(texts: list[str], index: Index) -> dict[tuple[int, int], int]:
     first = np.cumsum([0, *(len(t) + 1 for t in texts)])
     char = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32) - 1
     best: dict[tuple[int, int], int] = {}
+    for table in index.exact:
+        at, entry = table.hits(data)
+        pairs = np.unique((np.searchsorted(first, char[at], side="right") - 1) * len(index.items) + table.item[entry])
+        for text, item in zip(*(column.tolist() for column in np.divmod(pairs, len(index.items))), strict=True):
+            if index.items[item] in texts[text] and whole_words(index.items[item]).search(texts[text]):
+                best[text, item] = 0
     item, begin = _alignments(index, data)
     begin = np.where(begin < 0, begin, char[np.clip(begin, 0, len(char) - 1)])
     near = _near(index, _low_bytes(joined), item, begin)
@@ -245,8 +274,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     An item counts as contained when at most a fifth of its characters have to
     be edited to find it, whatever the case, punctuation and white space. Of
     copies with that many edits at random places, ``RECALL`` are found, and
-    more of those with fewer edits. Items under eight words, and null texts,
-    match nothing. The benchmark is read in blocks of bounded size, each
+    more of those with fewer edits. Items under eight words and 40 bytes have
+    to occur exactly, as whole words. Null texts and items without letters or
+    digits match nothing. The benchmark is read in blocks of bounded size, each
     searched for in all documents.
     """
     items = benchmark.filter(F.length("text") > 0).select("item_id", "text").distinct()

@@ -202,6 +202,16 @@ def test_edited_items_are_found_wherever_they_stand(spark, edit):
     assert len(found) >= decontamination.RECALL * len(items)
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    """The benchmark items are made up for the test."""
+    chinese = "水在标准大气压下加热到一百摄氏度时会沸腾并变成水蒸气"
+    items = ["Capital of Peru?", "北京大学", chinese, "ที่นี่", "?!"]
+    texts = ["the capital,  of PERU is", "the capital of Perugia", "他在北京大学学习", f"问题{chinese.replace('加热', '加温')}。答案", "อยู่ที่นี่ครับ", "ทานา ?!", "capital of chile"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), benchmark)
+    assert sorted(map(tuple, found.collect())) == [(0, 0, 0), (2, 1, 0), (3, 2, 1), (4, 3, 0)]
+
+
 def test_edits_inside_equals_the_textbook_recurrence():
     rng = random.Random(1)
     for _ in range(200):
