@@ -87,7 +87,7 @@ def test_large_series_are_fitted_by_the_distributed_learner(spark):
     plan = features.training_plan(feats)
     fitted = models.fit_tree_models(std, plan, large_rows=20).cache()
     backends = {(r.subsystem, r.kind): (r.backend, r.status) for r in fitted.collect()}
-    assert backends[("Big", "forest")] == ("mllib", "ok") and backends[("Big", "boosted")] == ("mllib", "ok")
+    assert backends[("Big", "forest")] == ("spark", "ok") and backends[("Big", "boosted")] == ("spark", "ok")
     assert backends[("Small", "forest")] == ("numpy", "ok")
     scored = models.score_tree_models(std, fitted)
     report = {(r.subsystem, r.kind): r for r in models.tree_report(fitted, scored, plan).collect()}
