@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, substring_dedup, token_counts
+from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, sentence_pieces, substring_dedup, token_counts
 from fleetcost.session import run_folder
 from fleetcost.sources.snapshots import cut_lineage
 
@@ -83,3 +83,16 @@ def repeated_strings_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame
     """What is left of every document once 50-byte strings of earlier documents are removed."""
     left = substring_dedup.remove_repeats(_table(spark, sf_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sentence pieces of every document and the text read back from them, as a count and checksums."""
+    model = _tokenizer("piece_bpe_32k.model")
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
+    decoded = encoded.withColumn("decoded", sentence_pieces.decode("ids", model))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
