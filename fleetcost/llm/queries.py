@@ -88,9 +88,8 @@ def repeated_strings_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sentence pieces of every document and the text read back from them, as a count and checksums."""
     model = _tokenizer("piece_bpe_32k.model")
-    encoded = _table(spark, sf_dir, "documents").select("doc_id", sentence_pieces.encode("text", model).alias("ids"))
-    decoded = encoded.withColumn("decoded", sentence_pieces.decode("ids", model))
-    return decoded.select(
+    encoded = _table(spark, sf_dir, "documents").select("doc_id", sentence_pieces.round_trip("text", model).alias("both")).select("doc_id", "both.*")
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -98,19 +98,11 @@ def _encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def encode(text: Column | str, model_file: str) -> Column:
-    """Token ids of a text, without begin and end ids; null and empty texts have none."""
-
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model_file)
-        for texts in batches:
-            texts = texts.fill_null("")
-            rows = [row for lo, hi in byte_batches(texts, BATCH_BYTES) for row in encoder.encode(texts.slice(lo, hi - lo).to_pylist())]
-            ends = np.cumsum([0] + [len(row) // 4 for row in rows])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-
-    return ids(text)
+def _encode(texts: pa.Array, model_file: str) -> pa.Array:
+    texts, encoder = texts.fill_null(""), _encoder(model_file)
+    rows = [row for lo, hi in byte_batches(texts, BATCH_BYTES) for row in encoder.encode(texts.slice(lo, hi - lo).to_pylist())]
+    ends = np.cumsum([0] + [len(row) // 4 for row in rows])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
 
 
 @lru_cache(maxsize=2)
@@ -144,20 +136,46 @@ def _readable(text: bytes) -> str:
     return "".join(out)
 
 
+def _decode(rows: pa.Array, model_file: str) -> pa.Array:
+    pieces = pa.LargeListArray.from_arrays(pc.cast(rows.offsets, pa.int64()), _surfaces(model_file).take(rows.values), mask=rows.is_null() if rows.null_count else None)
+    whole = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+    whole = pc.replace_substring_regex(whole, r"\A\xE2\x96\x81", "", max_replacements=1)
+    whole = pc.replace_substring(whole, SPACE.encode(), b" ")
+    try:
+        return whole.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:  # bytes that form no character
+        return pa.array([None if row is None else _readable(row) for row in whole.to_pylist()], pa.string())
+
+
+def encode(text: Column | str, model_file: str) -> Column:
+    """Token ids of a text, without begin and end ids; null and empty texts have none."""
+
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _encode(texts, model_file)
+
+    return ids(text)
+
+
 def decode(ids: Column | str, model_file: str) -> Column:
     """The text that token ids stand for, without the space that encoding puts before it; null has no text."""
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        surfaces = _surfaces(model_file)
         for rows in batches:
-            pieces = pa.LargeListArray.from_arrays(pc.cast(rows.offsets, pa.int64()), surfaces.take(rows.values), mask=rows.is_null() if rows.null_count else None)
-            whole = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
-            whole = pc.replace_substring_regex(whole, r"\A\xE2\x96\x81", "", max_replacements=1)
-            whole = pc.replace_substring(whole, SPACE.encode(), b" ")
-            try:
-                yield whole.cast(pa.large_string()).cast(pa.string())
-            except pa.ArrowInvalid:  # bytes that form no character
-                yield pa.array([None if row is None else _readable(row) for row in whole.to_pylist()], pa.string())
+            yield _decode(rows, model_file)
 
     return text(ids)
+
+
+def round_trip(text: Column | str, model_file: str) -> Column:
+    """``ids`` of a text and the text ``decoded`` from them, in one pass through the worker."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            ids = _encode(texts, model_file)
+            yield pa.StructArray.from_arrays([ids, _decode(ids, model_file)], ["ids", "decoded"])
+
+    return both(text)
