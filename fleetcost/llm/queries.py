@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, sentence_pieces, substring_dedup, token_counts
+from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, search, sentence_pieces, substring_dedup, token_counts
 from fleetcost.session import run_folder
 from fleetcost.sources.snapshots import cut_lineage
 
@@ -95,3 +95,8 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
