@@ -5,10 +5,10 @@ symbols that together form a piece; the pair with the highest score is merged,
 of equal scores the leftmost, and the new symbol's pairs join the agenda, until
 it is empty. Characters without a piece become their UTF-8 bytes.
 
-No piece runs from another character into a space, so texts are cut before
-each run of spaces and every distinct segment goes through the agenda once per
-worker. The sentencepiece library encodes each batch of new segments as well,
-and a difference stops the job.
+No piece runs from another character into a space, and hardly any from a word
+into a punctuation mark. Texts are therefore cut there, and every distinct
+segment goes through the agenda once per worker. The sentencepiece library
+encodes each batch of new segments as well, and a difference stops the job.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from fleetcost.llm.words import byte_batches
 
 SPACE = "▁"
-_SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: A word with the spaces or marks before it, and a word up to the next space.
+_SEGMENT, _SPACED = re.compile(f"(?:{SPACE}+[^\\w{SPACE}]*|[^\\w{SPACE}]+)\\w*"), re.compile(f"{SPACE}+[^{SPACE}]*")
+_WORD_INTO_MARK = re.compile(f"\\w(?=([^\\w{SPACE}]))")
 #: Segments remembered per worker, about 200 MB; a full memory is emptied, which changes no result.
 REMEMBERED = 800_000
 BATCH_BYTES = 1 << 20
@@ -43,6 +45,9 @@ class PieceEncoder:
         usual = [k for k in range(len(model)) if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k) or model.is_unused(k))]
         self._ids = {model.id_to_piece(k): k for k in usual}
         self._ranks = {piece: -model.get_score(k) for piece, k in self._ids.items()}
+        #: Where a piece does run from a word into a mark, a text is cut at spaces only.
+        joined = {m[0] + m[1] for piece in self._ids for m in _WORD_INTO_MARK.finditer(piece)}
+        self._joined = re.compile("|".join(map(re.escape, sorted(joined))) or "(?!)")
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if model.encode("a  b ") != self._encode_whole(f"{SPACE}a{SPACE}{SPACE}b{SPACE}") or any(SPACE in piece.lstrip(SPACE) for piece in self._ids):
             raise ValueError(f"{model_file} is not a merge-type vocabulary with byte pieces and spaces kept at the start of words")
@@ -52,16 +57,20 @@ class PieceEncoder:
         """Each text's ids as little-endian signed 32-bit integers."""
         if len(self._seen) > REMEMBERED:
             self._seen.clear()
-        parts = [_SEGMENT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        parts = [self._segments(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         self._learn(sorted({segment for segments in parts for segment in segments if segment not in self._seen}))
         return [b"".join(map(self._seen.__getitem__, segments)) for segments in parts]
 
+    def _segments(self, text: str) -> list[str]:
+        return (_SPACED if self._joined.search(text) else _SEGMENT).findall(text)
+
     def _learn(self, segments: list[str]) -> None:
-        found = [self._encode_whole(segment) for segment in segments]
-        # The library puts the first space there itself; it gives nothing for an empty text.
-        for segment, ids, expected in zip(segments, found, self._library.encode([s[1:] for s in segments], num_threads=1), strict=True):
-            if ids != expected and segment != SPACE:
-                raise ValueError(f"the sentencepiece library encodes {segment!r} as {expected}, not as {ids}")
+        # The library begins every text with a space of its own, so each segment follows a word here.
+        before = self._encode_whole(f"{SPACE}a")
+        for segment, expected in zip(segments, self._library.encode(["a" + s for s in segments], num_threads=1), strict=True):
+            ids = self._encode_whole(segment)
+            if before + ids != expected:
+                raise ValueError(f"the sentencepiece library encodes {segment!r} as {expected[len(before) :]}, not as {ids}")
             self._seen[segment] = np.array(ids, "<i4").tobytes()
 
     def _encode_whole(self, text: str) -> list[int]:

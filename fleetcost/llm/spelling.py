@@ -8,8 +8,9 @@ then compared letter by letter.
 
 How many symbols there are depends on the length of the shorter word: just
 enough for about as many reduced words as there are words. Short words get
-many symbols, long ones two or three, and few unrelated words share a reduced
-form at any vocabulary size.
+many symbols, long ones two or three. Letters are dealt to the symbols by
+frequency, so that all symbols are about equally common, and few unrelated
+words share a reduced form at any vocabulary size.
 """
 
 from __future__ import annotations
@@ -37,10 +38,13 @@ _KEYS = 1 << 21
 
 
 def letter_runs(text: Column | str, shortest: int = SHORTEST) -> Column:
-    """The runs of at least ``shortest`` Latin letters in a text, A to Z in lower case."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{LETTERS}]{{{int(shortest)},}}"), F.lit(0))
-    # Only ASCII runs may go through lower(), which would change accented capitals too.
-    return F.transform(runs, lambda run: F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(F.translate(run, _UPPER, _LOWER)))
+    """The runs of at least ``shortest`` Latin letters in a text."""
+    return F.regexp_extract_all(text, F.lit(f"[{LETTERS}]{{{int(shortest)},}}"), F.lit(0))
+
+
+def lower_ascii(word: Column | str) -> Column:
+    """A word with A to Z in lower case. Only ASCII words go through lower(), which would change accented capitals too."""
+    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(F.translate(word, _UPPER, _LOWER))
 
 
 def symbols(length: int, words: int) -> int:
@@ -67,13 +71,15 @@ def _lettered(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class _Reduced:
     """Words over ``count`` symbols, as polynomials whose values are their keys."""
 
-    def __init__(self, letters: np.ndarray, count: int):
+    def __init__(self, ranks: np.ndarray, count: int):
+        """``ranks`` are the words' letters, the most common one being 0."""
         self.count = count
-        self.power = np.full(letters.shape[1] + 1, _BASE, np.uint64)
+        self.power = np.full(ranks.shape[1] + 1, _BASE, np.uint64)
         self.power[0] = 1
         np.multiply.accumulate(self.power, out=self.power)
-        self.symbols = mix(letters + np.uint64(1)) % np.uint64(count) + np.uint64(1)
-        self.before = np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
+        turn, place = np.divmod(ranks, np.uint64(count))
+        self.symbols = np.where(turn % np.uint64(2) == 0, place, np.uint64(count - 1) - place) + np.uint64(1)
+        self.before = np.zeros((len(ranks), ranks.shape[1] + 1), np.uint64)
         np.cumsum(self.symbols * self.power[:-1], axis=1, out=self.before[:, 1:])
         self.whole = self.before[:, -1:]
 
@@ -96,26 +102,39 @@ class _Reduced:
         return self.keys(np.concatenate(found, axis=1))
 
 
-def _own_keys(letters: np.ndarray, words: int) -> np.ndarray:
+def _own_keys(ranks: np.ndarray, words: int) -> np.ndarray:
     """A word's keys beside words of its own length or longer, and beside shorter ones."""
-    length = letters.shape[1]
-    return np.concatenate([_Reduced(letters, symbols(n, words)).own() for n in {length, max(1, length - 1)}], axis=1)
+    length = ranks.shape[1]
+    return np.concatenate([_Reduced(ranks, symbols(n, words)).own() for n in {length, max(1, length - 1)}], axis=1)
+
+
+def _neighbour_keys(ranks: np.ndarray, words: int) -> np.ndarray:
+    length = ranks.shape[1]
+    shorter = _Reduced(ranks, symbols(max(1, length - 1), words)).deletions()
+    return np.concatenate([shorter, _Reduced(ranks, symbols(length, words)).replacements_and_insertions()], axis=1)
 
 
-def _neighbour_keys(letters: np.ndarray, words: int) -> np.ndarray:
-    length = letters.shape[1]
-    shorter = _Reduced(letters, symbols(max(1, length - 1), words)).deletions()
-    return np.concatenate([shorter, _Reduced(letters, symbols(length, words)).replacements_and_insertions()], axis=1)
+def _common_letters(vocabulary: DataFrame) -> np.ndarray:
+    """All letters (at most as many as Unicode has), the most common first."""
+
+    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, counts = np.unique(np.frombuffer("".join(batch["word"].to_pylist()).encode("utf-32-le"), "<i4"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["letter", "n"])
+
+    counted = vocabulary.select("word").mapInArrow(letters, "letter int, n long").groupBy("letter").agg(F.sum("n").alias("n"))
+    return np.array([r["letter"] for r in counted.orderBy(F.desc("n"), "letter").collect()], np.uint64)
 
 
-def _keyed(vocabulary: DataFrame, keys_of, words: int) -> DataFrame:
+def _keyed(vocabulary: DataFrame, keys_of, words: int, common: np.ndarray) -> DataFrame:
     """One row for every different key of every word."""
+    alphabet, rank = np.sort(common), np.argsort(common).astype(np.uint64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy()
             for part, letters in _lettered(batch["word"]):
-                keys = np.sort(keys_of(letters, words), axis=1)
+                keys = np.sort(keys_of(rank[np.searchsorted(alphabet, letters)], words), axis=1)
                 new = np.ones(keys.shape, bool)
                 new[:, 1:] = keys[:, 1:] != keys[:, :-1]
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[part], new.sum(axis=1))), pa.array(keys[new].view(np.int64))], ["id", "key"])
@@ -140,10 +159,10 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     """
     chosen = counts.filter(F.length("word") > 0).select("word", "n", F.monotonically_increasing_id().alias("id"))
     with scratch_table(chosen) as vocabulary:
-        words = vocabulary.count()
+        words, common = vocabulary.count(), _common_letters(vocabulary)
         near = vocabulary.select(F.col("id").alias("other"), F.col("word").alias("other_word"), F.col("n").alias("other_n"))
-        reduced = _keyed(vocabulary, _own_keys, words).withColumnRenamed("id", "other").join(near, "other")
-        candidates = _keyed(vocabulary, _neighbour_keys, words).join(reduced, "key").filter("id <> other").select("id", "other_word", "other_n")
+        reduced = _keyed(vocabulary, _own_keys, words, common).withColumnRenamed("id", "other").join(near, "other")
+        candidates = _keyed(vocabulary, _neighbour_keys, words, common).join(reduced, "key").filter("id <> other").select("id", "other_word", "other_n")
         pairs = vocabulary.join(candidates, "id").filter(F.levenshtein("word", "other_word", 1) == 1)
         best = pairs.groupBy("id").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), F.col("other_word").alias("form"))).alias("best"))
         usual = F.when(-F.col("best.rank") >= 2 * F.col("n"), F.col("best"))

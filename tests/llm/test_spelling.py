@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from fleetcost.llm.spelling import count_words, letter_runs, spelling_variants, symbols
+from fleetcost.llm.spelling import count_words, letter_runs, lower_ascii, spelling_variants, symbols
 
 
 def near(a: str, b: str) -> bool:
@@ -42,7 +42,7 @@ def test_variants_equal_all_pairs(spark, letters, lengths):
 
 def test_words_come_from_whole_texts(spark):
     texts = ["Hello, hello HELLO he11o", None, "", "ÀPROPOS Àpropos naïve×naïve", "a" * 4000 + " tiny " * 3] * 3
-    rows = count_words(spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text as t").select(letter_runs("t").alias("ws")).selectExpr("explode(ws) as word")).collect()
+    rows = count_words(spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text as t").select(letter_runs("t").alias("ws")).selectExpr("explode(ws) as word").select(lower_ascii("word").alias("word"))).collect()
     plain = re.findall("[A-Za-zÀ-ÿ]{5,}", " ".join(t or "" for t in texts))
     lowered = Counter(re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in plain)
     assert {r["word"]: r["n"] for r in rows} == {w: n for w, n in lowered.items() if n >= 3}
