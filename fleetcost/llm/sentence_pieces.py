@@ -14,6 +14,7 @@ encodes each batch of new segments as well, and a difference stops the job.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -35,6 +36,10 @@ REMEMBERED = 800_000
 BATCH_BYTES = 1 << 20
 
 
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class PieceEncoder:
     """Token ids of texts, for vocabularies that leave texts as they are and put a space before them."""
 
@@ -58,7 +63,7 @@ class PieceEncoder:
         if len(self._seen) > REMEMBERED:
             self._seen.clear()
         parts = [self._segments(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        self._learn(sorted({segment for segments in parts for segment in segments if segment not in self._seen}))
+        self._learn(list({segment for segments in parts for segment in segments if segment not in self._seen}))
         return [b"".join(map(self._seen.__getitem__, segments)) for segments in parts]
 
     def _segments(self, text: str) -> list[str]:
@@ -71,7 +76,7 @@ class PieceEncoder:
             ids = self._encode_whole(segment)
             if before + ids != expected:
                 raise ValueError(f"the sentencepiece library encodes {segment!r} as {expected[len(before) :]}, not as {ids}")
-            self._seen[segment] = np.array(ids, "<i4").tobytes()
+            self._seen[segment] = _pack(ids)
 
     def _encode_whole(self, text: str) -> list[int]:
         ids = []
