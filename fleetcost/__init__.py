@@ -10,6 +10,6 @@ runs, and streaming keeps current tables up to date as exports arrive.
 # Version of the layout of stream checkpoints, change logs and training runs.
 # Stream and run folders include it, so a changed plan never resumes state
 # written by an incompatible one.
-STORAGE_LAYOUT = 3
+STORAGE_LAYOUT = 4
 
 __all__ = ["STORAGE_LAYOUT", "session"]

@@ -291,6 +291,14 @@ def finite_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.forall(inputs, lambda x: F.abs(x) < F.lit(float("inf"))))
 
 
+def renumber_steps(rows: DataFrame, chunked: bool | None = None) -> DataFrame:
+    """Number the rows of each series from 0 again, after rows were dropped.
+
+    Splits and windows count on steps without gaps.
+    """
+    return own_rows(framed_series(rows, halo=0, chunked=chunked).withColumn("step", position().cast("int")))
+
+
 def drop_non_finite(rows: DataFrame, vector: str = "features", label: str = "label", min_rows: int = 1) -> DataFrame:
     """Drop rows with a NaN or infinite input or label, then series left with fewer than ``min_rows`` rows."""
     finite = F.forall(F.col(vector), lambda x: F.abs(x) < F.lit(float("inf"))) & (F.abs(F.col(label)) < F.lit(float("inf")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.operators import forecast, history, saved_models
+from fleetcost.operators import forecast, history, registry, saved_models, trained_models
+from fleetcost.plans.models import TRAINED_TABLE, train_all
 from fleetcost.plans.registry import model_catalog, model_metadata
 from fleetcost.plans.work_orders import prepared
-from fleetcost.sources.snapshots import cut_lineage
+from fleetcost.sources.snapshots import cut_lineage, read_current
 from fleetcost.sources.tables import Tables
 
 
@@ -41,12 +42,15 @@ def attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class ForecastInputs:
-    """The shared inputs of one forecast run, built once per job."""
+    """The shared inputs of one forecast run, built once per job.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Models come from the saved-model listing unless a ``catalog`` is given.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, catalog: DataFrame | None = None):
         t = Tables(spark, data_dir)
         self.requests = t.forecast_requests
-        self.catalog = model_catalog(spark, data_dir)
+        self.catalog = model_catalog(spark, data_dir) if catalog is None else catalog
         self.history = cut_lineage(forecast_history(spark, data_dir))
         self.latest = history.latest_history_rows(self.history)
         self.attached = forecast.attach_history(self.requests, self.catalog, self.history)
@@ -85,11 +89,17 @@ def window_mean_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.join(summary, "request_id")
 
 
-def _saved_model_costs(spark: SparkSession, data_dir: str) -> tuple[ForecastInputs, DataFrame]:
-    fi = ForecastInputs(spark, data_dir)
+def _saved_model_costs(spark: SparkSession, data_dir: str, trained: DataFrame | None = None) -> tuple[ForecastInputs, DataFrame]:
+    """Costs by the models of ``trained``, or by the saved weights table without it."""
+    if trained is None:
+        catalog, weights = None, Tables(spark, data_dir).model_weights
+    else:
+        catalog = cut_lineage(registry.model_catalog(registry.model_metadata(trained_models.model_files(trained))))
+        weights = trained_models.model_weights(trained)
+    fi = ForecastInputs(spark, data_dir, catalog)
     inputs = cut_lineage(saved_models.forecast_inputs(fi.attached, fi.steps, fi.windows))
     keys = ["request_id", "step", "date", "age_months", "mileage_km"]
-    return fi, saved_models.score_windows(inputs, Tables(spark, data_dir).model_weights, keys)
+    return fi, saved_models.score_windows(inputs, weights, keys)
 
 
 def forecast_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +108,24 @@ def forecast_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.select("request_id", "step", "date", "cost", "age_months", "mileage_km")
 
 
+def forecast_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of every step of every valid request, by the models that the last training run here saved.
+
+    Fits nothing; fails when no run has saved any.
+    """
+    trained = read_current(spark, TRAINED_TABLE)
+    if trained is None:
+        raise ValueError("no trained models are saved; run train_all first")
+    _, costs = _saved_model_costs(spark, data_dir, trained)
+    return costs.select("request_id", "step", "date", "cost", "age_months", "mileage_km")
+
+
+def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the current work orders, save the models, then answer every valid request from what was saved."""
+    train_all(spark, data_dir)
+    return forecast_trained_models(spark, data_dir)
+
+
 def forecast_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request that a saved model can serve: its subsystem, steps and the summary of its forecast costs."""
     _, costs = _saved_model_costs(spark, data_dir)

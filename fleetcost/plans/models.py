@@ -10,6 +10,7 @@ published, so a stopped run resumes where it ended.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from fleetcost import STORAGE_LAYOUT
 from fleetcost.operators import features, history, models, registry, reports
 from fleetcost.operators.features import SEQUENCE_FEATURES, SEQUENCE_LENGTH, TREE_FEATURES
-from fleetcost.operators.series import framed_series, position
+from fleetcost.operators.trained_models import trained_models
+from fleetcost.operators.series import SERIES_TASK_ROWS, framed_series, largest_series, position
 from fleetcost.plans.work_orders import prepared
-from fleetcost.sources.snapshots import publish, read_current
+from fleetcost.sources.snapshots import cut_lineage, publish, read_current
 from fleetcost.sources.tables import Tables
 
-MODEL_TABLE = "cost_models"
-METADATA_TABLE = "cost_model_metadata"
+#: Weights, scalers and metadata of every trained subsystem.
+TRAINED_TABLE = "trained_models"
 
 
 class SeriesInputs:
@@ -34,7 +36,9 @@ class SeriesInputs:
     """
 
     def __init__(self, series_rows: DataFrame, name: str):
-        self.features = publish(features.finite_rows(features.build_features(series_rows)), name)
+        chunked = largest_series(series_rows) > SERIES_TASK_ROWS
+        finite = features.finite_rows(features.build_features(series_rows, chunked))
+        self.features = publish(features.renumber_steps(finite, chunked), name)
         self.split = features.train_test_split(self.features)
         self.standardized = features.drop_non_finite(features.standardized_features(self.split))
         self.plan = features.training_plan(self.features)
@@ -182,7 +186,7 @@ def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_o
     run = f"{name}-layout{STORAGE_LAYOUT}-{_fingerprint(series_rows, buckets, sorted((sequence_options or {}).items()))}"
     bucket_of = F.pmod(F.xxhash64("subsystem"), F.lit(buckets))
     for b in range(buckets):
-        done = read_current(spark, f"{run}/metadata_{b}")
+        done = read_current(spark, f"{run}/trained_{b}")
         if done is not None:
             continue
         rows = series_rows.where(bucket_of == b)
@@ -190,17 +194,12 @@ def train_series(series_rows: DataFrame, name: str, buckets: int = 2, sequence_o
         trees = models.fit_tree_models(inputs.standardized, inputs.plan)
         seq = models.fit_sequence_models(inputs.scaled.join(inputs.plan.where(F.col("model_type") == "LSTM").select("subsystem"), "subsystem", "left_semi"), sequence_options)
         fitted = publish(trees.unionByName(seq), f"{run}/models_{b}")
-        publish(metadata_rows(inputs, fitted), f"{run}/metadata_{b}")
-    metadata = None
-    for b in range(buckets):
-        part = read_current(spark, f"{run}/metadata_{b}")
-        metadata = part if metadata is None else metadata.unionByName(part)
-    saved_models = None
-    for b in range(buckets):
-        part = read_current(spark, f"{run}/models_{b}")
-        saved_models = part if saved_models is None else saved_models.unionByName(part)
-    _publish_trained(saved_models, MODEL_TABLE, keep_others)
-    _publish_trained(metadata, METADATA_TABLE, keep_others)
+        described = publish(metadata_rows(inputs, fitted), f"{run}/metadata_{b}")
+        scalers = features.feature_scalers(inputs.split)
+        publish(trained_models(described, fitted, scalers, inputs.scalers), f"{run}/trained_{b}")
+    metadata = reduce(DataFrame.unionByName, [read_current(spark, f"{run}/metadata_{b}") for b in range(buckets)])
+    trained = reduce(DataFrame.unionByName, [read_current(spark, f"{run}/trained_{b}") for b in range(buckets)])
+    _publish_trained(trained, TRAINED_TABLE, keep_others)
     return metadata
 
 
@@ -221,6 +220,28 @@ def train_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_series(work_order_series(spark, data_dir), "train_all")
 
 
+def train_all_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train every subsystem and report its winning model, with the errors of all its models.
+
+    One row per subsystem with at least two dated work orders, by name. The
+    run's averages and its lists of subsystems with little data are published
+    as ``train_all_averages`` and ``train_all_low_data``.
+    """
+    metadata = train_all(spark, data_dir)
+    counted = read_current(spark, "train_all_series").groupBy("subsystem").agg(F.count("*").alias("records")).where("records >= 2")
+    trees = ["rf_mae", "rf_r2", "xgb_mae", "xgb_r2", "ml_train_samples"]
+    flat = metadata.select("subsystem", "test_mae", "test_r2", *[F.col(f"ml_comparison.{c}").alias(c) for c in trees])
+    kind = F.when(F.col("records") > SEQUENCE_LENGTH + 1, "LSTM").otherwise("ML_ONLY")
+    rows = cut_lineage(counted.join(flat, "subsystem", "left").withColumn("model_type", kind).withColumn("path", registry.metadata_path_of(F.col("subsystem"))))
+    best = registry.best_model(rows).select("subsystem", F.col("best_model").alias("model"), "mae", "r2", "data_note")
+    publish(registry.leaderboard_averages(best, counted), "train_all_averages")
+    publish(registry.low_data_lists(best), "train_all_low_data")
+    return rows.join(best, "subsystem").select(
+        "subsystem", "records", "model_type", "model", "mae", "r2", "data_note", "ml_train_samples",
+        F.col("test_mae").alias("lstm_mae"), F.col("test_r2").alias("lstm_r2"), "rf_mae", "rf_r2", "xgb_mae", "xgb_r2",
+    ).orderBy("subsystem")
+
+
 def retrain_stale_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain only subsystems whose saved model is missing or stale; keep the others' metadata.
 
@@ -255,4 +276,5 @@ __all__ = [
     "score_sequences",
     "score_trees",
     "train_all",
+    "train_all_report",
 ]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcost.operators import forecast
-from fleetcost.plans.models import METADATA_TABLE, MODEL_TABLE, _fingerprint, train_series
+from fleetcost.plans.models import TRAINED_TABLE, SeriesInputs, _fingerprint, train_series
 from fleetcost.sources.snapshots import read_current
 
 
@@ -47,6 +47,33 @@ def test_series_are_routed_by_length(trained):
     assert all(math.isfinite(v) for v in (long.train_mae, long.test_mae, long.ml_comparison.rf_mae, long.ml_comparison.xgb_mae))
 
 
+def test_saved_models_score_like_the_fitted_ones(spark, trained):
+    from fleetcost.operators import models, registry, saved_models, trained_models
+
+    rows, meta = trained
+    saved = read_current(spark, TRAINED_TABLE)
+    listed = {r.subsystem: r for r in registry.model_metadata(trained_models.model_files(saved)).collect()}
+    assert {r.name for r in registry.model_catalog(spark.createDataFrame(listed.values())).collect()} == {"Long"}
+    assert listed["Long"].test_mae == meta["Long"].test_mae and listed["Short"].rf_mae == meta["Short"].ml_comparison.rf_mae
+    inputs = SeriesInputs(rows.where("subsystem = 'Long'"), "test_long_features")
+    windows = inputs.samples.where("split = 'test'").select("subsystem", "sample_index", "label", F.col("inputs").alias("window"))
+    costs = saved_models.score_windows(windows, trained_models.model_weights(saved), ["sample_index", "label"]).collect()
+    assert len(costs) == 5 and sum(abs(r.cost - r.label) for r in costs) / 5 == pytest.approx(meta["Long"].test_mae)
+
+
+def test_a_bad_cost_leaves_splits_and_windows_whole(spark):
+    rows = _series_rows(spark, {"First": 30, "Middle": 30, "Last": 30})
+    bad = F.when((F.col("subsystem") == "First") & (F.col("row_id") == 1), float("inf"))
+    bad = bad.when((F.col("subsystem") == "Middle") & (F.col("row_id") == 45), float("nan")).when(F.col("row_id") == 90, float("-inf"))
+    inputs = SeriesInputs(rows.withColumn("pm_labour_cost", F.coalesce(bad, "pm_labour_cost")), "test_bad_features")
+    plan = {r.subsystem: r for r in inputs.plan.collect()}
+    sizes = {(r.subsystem, r.split): r["count"] for r in inputs.split.groupBy("subsystem", "split").count().collect()}
+    for name, kept in plan.items():
+        assert (sizes[name, "train"], sizes[name, "test"]) == (kept.tree_train, kept.tree_test)
+    assert {r[0] for r in inputs.samples.select(F.size("inputs")).distinct().collect()} == {6}
+    assert {r.subsystem: r["count"] for r in inputs.samples.groupBy("subsystem").count().collect()} == {r.subsystem: r.n - 6 for r in plan.values()}
+
+
 def test_training_resumes_from_published_buckets(spark, trained):
     rows, meta = trained
     again = {r.subsystem: r for r in train_series(rows, "test_train", buckets=2, sequence_options={"epochs": 3}).collect()}
@@ -56,11 +83,14 @@ def test_training_resumes_from_published_buckets(spark, trained):
 def test_retraining_keeps_other_models_and_notices_every_changed_column(spark, trained):
     rows, _ = trained
     train_series(rows, "test_train", buckets=2, sequence_options={"epochs": 3})
-    before = {(r.subsystem, r.kind) for r in read_current(spark, MODEL_TABLE).collect()}
+    def saved():
+        return {r.subsystem: (r.sequence is not None, sorted(r.trees or [])) for r in read_current(spark, TRAINED_TABLE).collect()}
+
+    before = saved()
+    assert before == {"Long": (True, ["boosted", "forest"]), "Short": (False, ["boosted", "forest"]), "Single": (False, [])}
     short = rows.filter("subsystem = 'Short'")
     train_series(short, "test_retrain", buckets=1, keep_others=True)
-    assert {(r.subsystem, r.kind) for r in read_current(spark, MODEL_TABLE).collect()} == before
-    assert sorted(r.subsystem for r in read_current(spark, METADATA_TABLE).collect()) == ["Long", "Short", "Single"]
+    assert saved() == before
     prints = {_fingerprint(short), *(_fingerprint(short.withColumn(c, F.col(c) + 1)) for c in ("pm_parts_cost", "cm_labour_cost", "age_months", "mileage_km"))}
     assert len(prints) == 5 and _fingerprint(short.orderBy(F.desc("row_id"))) == _fingerprint(short)
 
