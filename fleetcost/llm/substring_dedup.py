@@ -20,10 +20,11 @@ inside it; only strings whose representative occurs twice are compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.llm.scratch import scratch_table
@@ -126,10 +127,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))], names)
 
 
-def _held_earlier(found: DataFrame, name: str) -> DataFrame:
-    """The rows of ``found`` whose ``name`` also occurs under a smaller ``id``."""
-    first = cut_lineage(found.groupBy(name).agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select(name, "low"))
-    return found.join(first, name).filter("low < id")
+def _held_earlier(found: DataFrame, name: str, collected: Column) -> DataFrame:
+    """Per ``id``, what ``collected`` gathers over the rows of ``found`` whose ``name`` also occurs under a smaller ``id``."""
+    ids = found.groupBy(name).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    with scratch_table(ids.filter("low < high").select(name, "low")) as first:
+        return cut_lineage(found.join(first, name).filter("low < id").groupBy("id").agg(collected))
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -145,16 +147,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     segments = texts.mapInArrow(_per_text(_segments, ["id", "segment", "start", "length"], [number] * 3), "id long, segment long, start long, length long")
     with scratch_table(segments) as found:
-        copied = cut_lineage(_held_earlier(found, "segment").groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("copied")))
+        copied = _held_earlier(found, "segment", F.collect_list(F.struct("start", "length")).alias("copied"))
     texts = texts.join(copied, "id", "left")
 
     names = texts.mapInArrow(_per_text(_representatives, ["id", "name"], [number]), "id long, name long")
-    with scratch_table(names) as found:
-        common = cut_lineage(found.groupBy("name").count().filter("count > 1").select("name"))
-        listed = cut_lineage(found.join(common, "name").groupBy("id").agg(F.collect_list("name").alias("names")))
-    strings = texts.join(listed, "id").select("id", "text", "copied", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [number] * 2), "id long, string long, start long")
-    with scratch_table(strings) as found:
-        repeats = cut_lineage(_held_earlier(found, "string").groupBy("id").agg(F.collect_list("start").alias("starts")))
+    with ExitStack() as last, ExitStack() as until_strings:
+        with scratch_table(names) as found, scratch_table(found.groupBy("name").count().filter("count > 1").select("name")) as common:
+            listed = until_strings.enter_context(scratch_table(found.join(common, "name").groupBy("id").agg(F.collect_list("name").alias("names"))))
+        strings = texts.join(listed, "id").select("id", "text", "copied", "names").mapInArrow(_per_text(_shared_strings, ["id", "string", "start"], [number] * 2), "id long, string long, start long")
+        found = last.enter_context(scratch_table(strings))
+        until_strings.close()
+        repeats = _held_earlier(found, "string", F.collect_list("start").alias("starts"))
 
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return texts.join(repeats, "id", "left").select("id", "text", "copied", "starts").mapInArrow(_remove, schema).withColumnRenamed("id", id_column)
