@@ -12,10 +12,13 @@ import re
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.session import work_root
 
+#: What Spark reports for a missing folder, and for one without any data file.
+NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _VERSION = re.compile(r"/version=([0-9]{20}-[0-9a-f]{8})/")
 
 
@@ -61,8 +64,10 @@ def latest_version_path(spark: SparkSession, name: str, root: str | None = None)
     folder = table_folder(spark, name, root)
     try:
         files = spark.read.parquet(folder).inputFiles()
-    except Exception:  # no version written yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_THERE:
+            return None
+        raise
     versions = sorted({m.group(1) for f in files if (m := _VERSION.search(f))}, reverse=True)
     for version in versions:
         path = f"{folder}/version={version}"
@@ -75,8 +80,10 @@ def _committed(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_THERE:
+            return False
+        raise
 
 
 def read_current(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +28,7 @@ from fleetcost.functions.columns import month_start
 from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
 from fleetcost.operators.work_orders import ORDER_KEY, VERSION_TS, current_versions, split_costs
 from fleetcost.session import work_root
-from fleetcost.sources.snapshots import has_version, publish, read_current
+from fleetcost.sources.snapshots import cut_lineage, has_version, publish, read_current
 from fleetcost.sources.tables import WORK_ORDERS
 
 STREAM_ROOT = "fleetcost/streams"
@@ -103,14 +102,9 @@ def ingest_work_orders_stream(
 
 
 MONTHLY_COLUMNS = ["pm_labour_cost", "pm_parts_cost", "cm_labour_cost", "cm_parts_cost"]
-CONTRIBUTION_SCHEMA = (
-    "subsystem string, month_start timestamp_ntz, pm_labour_cost double, pm_parts_cost double, "
-    "cm_labour_cost double, cm_parts_cost double, orders long"
-)
-ORDER_STATE_SCHEMA = (
-    "updated_at timestamp_ntz, counted boolean, subsystem string, month_start timestamp_ntz, "
-    "pm_labour_cost double, pm_parts_cost double, cm_labour_cost double, cm_parts_cost double"
-)
+MONTHLY_LOG = f"subsystem string, month_start timestamp_ntz, {ORDER_KEY} bigint, {VERSION_TS} timestamp_ntz, counts boolean, " + "".join(
+    f"{c} double, " for c in MONTHLY_COLUMNS
+) + "batch_id bigint, month int"
 
 
 def order_contributions(exports: DataFrame, keyword_rules: DataFrame) -> DataFrame:
@@ -126,64 +120,41 @@ def order_contributions(exports: DataFrame, keyword_rules: DataFrame) -> DataFra
     )
 
 
-def _plain(value):
-    """A state-safe Python value: pandas' missing markers become None, timestamps datetimes."""
-    if value is None or value is pd.NaT or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
-def _revise(key, batches, state):
-    """Per order: on a newer version, retract the stored contribution and add the new one."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows[VERSION_TS].idxmax()]
-    version = _plain(newest[VERSION_TS])
-    out = []
-    if state.exists:
-        old = state.get
-        if version <= old[0]:
-            return
-        if old[1]:
-            out.append((old[2], old[3], -old[4], -old[5], -old[6], -old[7], -1))
-    counted = bool(newest["counted"])
-    parts = [float(newest[c]) for c in MONTHLY_COLUMNS]
-    if counted:
-        out.append((newest["subsystem"], _plain(newest["month_start"]), *parts, 1))
-    state.update((version, counted, _plain(newest["subsystem"]), _plain(newest["month_start"]), *parts))
-    if out:
-        yield pd.DataFrame(out, columns=["subsystem", "month_start", *MONTHLY_COLUMNS, "orders"])
-
-
-def monthly_deltas(contributions: DataFrame) -> DataFrame:
-    """Streaming changes to monthly totals: +new and -old contribution per revised order.
-
-    The state per order is its last counted contribution (a few fields), kept
-    in the checkpointed state store; nothing is dropped for lateness.
-    """
-    return contributions.groupBy(ORDER_KEY).applyInPandasWithState(
-        _revise, CONTRIBUTION_SCHEMA, ORDER_STATE_SCHEMA, "append", "NoTimeout"
-    )
+def order_places(contributions: DataFrame) -> DataFrame:
+    """Streaming state per order: its newest contribution, and every month and subsystem it has counted in."""
+    newest = F.max_by(F.struct("counted", "subsystem", "month_start", *MONTHLY_COLUMNS), VERSION_TS)
+    place = F.when(F.col("counted"), F.struct("subsystem", "month_start"))
+    return contributions.groupBy(ORDER_KEY).agg(F.max(VERSION_TS).alias(VERSION_TS), newest.alias("newest"), F.collect_set(place).alias("places"))
 
 
-def _fold_monthly(name: str, root: str | None):
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
+def _revise_months(name: str, root: str):
+    """Write what a batch changed, then add up the months it touched from the orders that count in them now."""
+    log_path = f"{root}/{name}-orders"
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         if has_version(spark, name, batch_id, root):
             return
-        change = deltas.groupBy("subsystem", "month_start").agg(
-            *[F.sum(c).alias(c) for c in MONTHLY_COLUMNS], F.sum("orders").alias("orders")
+        rows = batch.select(ORDER_KEY, VERSION_TS, "newest", F.explode("places").alias("place"))
+        here = F.col("newest.counted") & (F.col("place") == F.struct("newest.subsystem", "newest.month_start"))
+        changed = rows.select(
+            "place.*", ORDER_KEY, VERSION_TS, F.coalesce(here, F.lit(False)).alias("counts"), *[f"newest.{c}" for c in MONTHLY_COLUMNS],
+            F.lit(batch_id).cast("bigint").alias("batch_id"), F.date_format("place.month_start", "yyyyMM").cast("int").alias("month"),
         )
+        changed.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(log_path)
+        log = spark.read.schema(MONTHLY_LOG).parquet(log_path)
+        places = ["month", "subsystem", "month_start"]
+        touched = cut_lineage(log.where(F.col("batch_id") == batch_id).select(places).distinct())
+        latest = F.max_by(F.struct("counts", *MONTHLY_COLUMNS), VERSION_TS).alias("_latest")
+        now = log.join(touched, places, "left_semi").groupBy("subsystem", "month_start", ORDER_KEY).agg(latest)
+        counting = now.where("_latest.counts").select("subsystem", "month_start", "_latest.*")
+        monthly = counting.groupBy("subsystem", "month_start").agg(*[F.sum(c).alias(c) for c in MONTHLY_COLUMNS], F.count("*").alias("orders"))
         current = read_current(spark, name, root)
         if current is not None:
-            change = current.select("subsystem", "month_start", *MONTHLY_COLUMNS, "orders").unionByName(change)
-            change = change.groupBy("subsystem", "month_start").agg(
-                *[F.sum(c).alias(c) for c in MONTHLY_COLUMNS], F.sum("orders").alias("orders")
-            )
-        publish(change.where(F.col("orders") > 0), name, root, sequence=batch_id)
+            monthly = monthly.unionByName(current.join(touched, ["subsystem", "month_start"], "left_anti"))
+        publish(monthly, name, root, sequence=batch_id)
 
-    return fold
+    return revise
 
 
 def stream_monthly_costs(
@@ -196,20 +167,19 @@ def stream_monthly_costs(
 ) -> DataFrame:
     """Keep monthly preventive/corrective cost per subsystem current as versions stream in.
 
-    Every micro-batch folds its deltas into the monthly table, which holds one
-    row per (subsystem, month) and is published under the batch id: a revision
-    moves its order's whole contribution, even to another month or subsystem,
-    an exact repeat or older version changes nothing, and a batch replayed
+    Every micro-batch adds up the months it touched again, from the orders
+    that count in them now, so no cost is ever subtracted. A revised order leaves its old month and
+    subsystem, an exact repeat or older version changes nothing, and a batch replayed
     after a failure finds its version already written and skips it.
     """
     folder = folder or stream_folder(spark, "monthly_costs", f"{source_folder}|{file_glob}")
     table = f"{folder.rsplit('/', 1)[-1]}-monthly"
     exports = read_exports(spark, source_folder, file_glob, files_per_batch)
     writer = (
-        monthly_deltas(order_contributions(exports, keyword_rules))
-        .writeStream.outputMode("append")
+        order_places(order_contributions(exports, keyword_rules))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(_fold_monthly(table, f"{folder}/tables"))
+        .foreachBatch(_revise_months(table, f"{folder}/tables"))
         .trigger(availableNow=True)
     )
     writer.start().awaitTermination()

@@ -60,6 +60,32 @@ def test_monthly_costs_stream_matches_batch(spark, odd_dir, scratch_dir):
     assert_same_rows(replayed, expected, rel=1e-9, abs_=1e-6)
 
 
+def test_a_corrected_infinite_cost_leaves_its_month(spark, scratch_dir):
+    # made-up exports: an order whose first version has an infinite cost and another month, and one beside it
+    import os
+
+    from fleetcost.sources.tables import WORK_ORDERS
+
+    rules = spark.createDataFrame([(1, "brake", "Brakes", "Chassis")], "rule_order int, keyword string, subsystem string, system string")
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    os.makedirs(landing)
+
+    def export(name, rows):
+        typed = spark.createDataFrame(rows, "work_order_id long, opened string, labor_cost double, exported string")
+        columns = {"job_open_date": "CAST(opened AS timestamp_ntz)", "updated_at": "CAST(exported AS timestamp_ntz)", "job_description": "'brake'"}
+        known = {"work_order_id", "labor_cost"}
+        selected = typed.selectExpr(*[f if f in known else f"CAST({columns.get(f, 'NULL')} AS {WORK_ORDERS[f].dataType.simpleString()}) AS {f}" for f in WORK_ORDERS.fieldNames()])
+        selected.coalesce(1).write.parquet(f"{landing}/{name}")
+        return selected
+
+    first = export("a", [(1, "2024-01-05", float("inf"), "2024-02-01"), (2, "2024-01-09", 9.0, "2024-02-01"), (3, "2024-03-09", 1.0, "2024-02-01")])
+    order_stream.stream_monthly_costs(spark, f"{landing}/*", rules, folder=state)
+    second = export("b", [(1, "2024-01-05", 10.0, "2024-02-02"), (3, "2024-04-09", 2.0, "2024-02-02")])
+    streamed = order_stream.stream_monthly_costs(spark, f"{landing}/*", rules, folder=state)
+    assert_same_rows(streamed, monthly_cost_history(first.union(second), rules).toPandas())
+    assert sorted(r["total_cost"] for r in streamed.collect()) == [2.0, 19.0]
+
+
 def test_request_validation_stream_writes_each_outcome_once(spark, odd_dir, scratch_dir):
     import os
 
