@@ -189,7 +189,10 @@ def round_trip(text: Column | str, model_file: str) -> Column:
     @F.arrow_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            ids = _encode(texts, model_file)
-            yield pa.StructArray.from_arrays([ids, _decode(ids, model_file)], ["ids", "decoded"])
+            done = []
+            for lo, hi in byte_batches(texts) if len(texts) else [(0, 0)]:
+                ids = _encode(texts.slice(lo, hi - lo), model_file)
+                done.append(pa.StructArray.from_arrays([ids, _decode(ids, model_file)], ["ids", "decoded"]))
+            yield pa.concat_arrays(done)
 
     return both(text)
