@@ -9,7 +9,8 @@ The rule sheet is a small dimension, so its rules are compiled into one
 CASE expression over the description. Facts are never shuffled for labelling:
 each row is labelled where it is read, and the CASE stops at the first
 matching rule. The sheet's size is checked; beyond one chunk the rules are
-split into ordered chunks whose first hits are combined in order, which gives
+split into ordered chunks whose first hits are combined in order, and a sheet
+too long to compile is joined through an index of character runs. Both give
 the same first match.
 
 The normalised description is bound once per row as a lambda variable and
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.columns import normalize_text, subsystem_slug, zero_if_missing
 from fleetcost.operators.joins import bounded_broadcast
+from fleetcost.operators.keyword_index import first_matches
 from fleetcost.operators.work_orders import ORDER_KEY, RAW_COSTS, VERSION_TS, current_versions, distinct_versions
 
 RULE_CHUNK = 400
@@ -34,21 +36,23 @@ MAX_RULES = 20_000
 class KeywordRules:
     """The usable rules of a mapping sheet, in sheet order.
 
-    Rules whose keyword is null or blank after normalising are ignored.
+    Rules whose keyword is null or blank after normalising are ignored. Up to
+    ``max_rules`` of them are compiled into expressions; ``table`` holds any number.
     """
 
     def __init__(self, keyword_rules: DataFrame, max_rules: int = MAX_RULES):
-        usable = (
-            keyword_rules.select(
-                "rule_order", normalize_text("keyword").alias("needle"), "subsystem", "system"
-            )
-            .where(F.col("needle").isNotNull() & (F.length("needle") > 0))
-            .orderBy("rule_order")
-        )
-        rows = usable.limit(max_rules + 1).collect()
-        if len(rows) > max_rules:
-            raise ValueError(f"more than {max_rules} keyword rules; raise max_rules to compile them")
-        self.rules = [(r.rule_order, r.needle, r.subsystem, r.system) for r in rows]
+        self.table = keyword_rules.select(
+            "rule_order", normalize_text("keyword").alias("needle"), "subsystem", "system"
+        ).where(F.col("needle").isNotNull() & (F.length("needle") > 0))
+        rows = self.table.orderBy("rule_order").limit(max_rules + 1).collect()
+        self.compiled = len(rows) <= max_rules
+        self._rows = [(r.rule_order, r.needle, r.subsystem, r.system) for r in rows]
+
+    @property
+    def rules(self) -> list[tuple]:
+        if not self.compiled:
+            raise ValueError(f"more than {len(self._rows) - 1} keyword rules are too many to compile into one expression")
+        return self._rows
 
     def _chunks(self):
         for start in range(0, len(self.rules), RULE_CHUNK):
@@ -99,6 +103,11 @@ def with_normalized_text(df: DataFrame, description: str = "job_description", na
 
 def apply_keyword_rules(df: DataFrame, rules: KeywordRules, description: str = "job_description") -> DataFrame:
     """Add rule_order, subsystem and system from the first matching keyword rule."""
+    if not rules.compiled:
+        texts = df.withColumn("_text", normalize_text(description))
+        found = first_matches(texts.select(F.col("_text").alias("text")), rules.table)
+        labels = found.join(rules.table.drop("needle"), "rule_order").withColumnRenamed("text", "_text")
+        return texts.join(labels, "_text", "left").select(*df.columns, "rule_order", "subsystem", "system")
     labelled = df.withColumn("rule_order", rules.rule_order_of(description))
     return labelled.withColumns(
         {

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetcost.sources.snapshots import NOTHING_THERE
+
 WORK_ORDERS = T.StructType(
     [
         T.StructField("work_order_id", T.LongType()),
@@ -166,8 +169,9 @@ def first_existing(spark: SparkSession, paths: list[str]) -> str:
         try:
             spark.read.format("binaryFile").load(path).limit(0).collect()
             return path
-        except Exception:
-            continue
+        except AnalysisException as error:
+            if error.getCondition() not in NOTHING_THERE:
+                raise
     raise FileNotFoundError(f"none of these inputs exists: {', '.join(paths)}")
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcost.operators.keyword_index import first_matches
+from fleetcost.operators.labels import KeywordRules, apply_keyword_rules
 from fleetcost.operators.workbooks import KEY_SETS, day_of
 from fleetcost.plans.workbooks import LEFT_OUT_TABLE, prepare_workbooks
 from fleetcost.sources.snapshots import read_current
@@ -133,3 +134,11 @@ def test_first_match_among_very_many_rules(spark):
     found = first_matches(spark.createDataFrame([(t,) for t in texts], "text string"), spark.createDataFrame(rules, "rule_order int, needle string"))
     expected = {t: min((k for k, needle in rules if needle and needle in t), default=None) for t in texts}
     assert {r["text"]: r["rule_order"] for r in found.collect()} == {t: k for t, k in expected.items() if k is not None}
+
+
+def test_long_rule_sheets_label_like_compiled_ones(spark):
+    rules = spark.createDataFrame([(1, " Brake ", "Brakes", "Chassis"), (2, "brake pad", "Pads", "Chassis"), (3, "door", None, None), (4, None, "x", "y"), (5, "r", "R", "r")], "rule_order int, keyword string, subsystem string, system string")
+    orders = spark.createDataFrame([(k, t) for k, t in enumerate(["BRAKE PAD worn", "\tDoor\n", "radio", "light", None, "BRAKE PAD worn"])], "id int, job_description string")
+    compiled, joined = (apply_keyword_rules(orders, KeywordRules(rules, limit)) for limit in (10, 2))
+    assert joined.columns == compiled.columns
+    assert sorted(map(str, joined.collect())) == sorted(map(str, compiled.collect()))
