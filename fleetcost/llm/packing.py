@@ -10,6 +10,7 @@ island's best solution migrates to the next island of its shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096
             keys, texts = batch.column(0), batch.column(1).fill_null("")
             for lo, hi in byte_batches(texts):
                 rows, piece, start, ids = [], [], [], []
-                for row, text in enumerate(texts.slice(lo, hi - lo).to_pylist(), lo):
-                    tokens = b"".join(encoder.encode([part])[0] for part in text_pieces(text)) + end
+                parts = [list(text_pieces(text)) for text in texts.slice(lo, hi - lo).to_pylist()]
+                encoded = iter(encoder.encode([part for text in parts for part in text]))
+                for row, text in enumerate(parts, lo):
+                    tokens = b"".join(islice(encoded, len(text))) + end
                     for k in range(0, len(tokens), 4 * capacity):
                         rows.append(row)
                         piece.append(k // (4 * capacity))

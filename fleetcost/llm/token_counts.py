@@ -27,6 +27,8 @@ _SEGMENT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 #: A Latin letter and ASCII punctuation after it never share a token. Apostrophes can open one with letters ('s).
 _WORD_AND_MARKS = re.compile(f"([{_SPACE}]*[^\\W\\d_]*[A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\\[-`{{-~]+)")
+#: Characters that str.split() takes for white space, but tokenizer patterns do not.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
 LONG_TEXT = 1 << 20
 BATCH_BYTES = 1 << 18
 #: Segments remembered per worker, about 200 MB; a full memory is emptied, which changes no result.
@@ -46,16 +48,25 @@ class SegmentEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        #: Where white space gives no tokens, segments are the words between it; where case is ignored, words differ by more than case.
+        self._words_only = not self._tokenizer.encode("a\n a", add_special_tokens=False).ids[2:]
+        self._ignores_case = self._tokenizer.normalizer is not None and self._tokenizer.normalizer.normalize_str("AZ") == "az"
         self._value, self._join, self._seen = value, join, {}
 
     def encode(self, texts: list[str]) -> list:
         if len(self._seen) > REMEMBERED:
             self._seen.clear()
-        parts = [_SEGMENT.findall(text) for text in texts]
+        parts = [text.split() if self._words_only and not _SEPARATORS.search(text) else _SEGMENT.findall(text) for text in texts]
         self._learn({s for segments in parts for s in segments if s not in self._seen})
         return [self._join(map(self._seen.__getitem__, segments)) for segments in parts]
 
     def _learn(self, new: set[str]) -> None:
+        lowered = {s: low for s in new if s.isascii() and (low := s.lower()) != s} if self._ignores_case else {}
+        self._learn_spelled((new - lowered.keys()).union(low for low in lowered.values() if low not in self._seen))
+        for segment, low in lowered.items():
+            self._seen[segment] = self._seen[low]
+
+    def _learn_spelled(self, new: set[str]) -> None:
         split = {s: m.groups() for s in new if (m := _WORD_AND_MARKS.fullmatch(s))}
         whole = new - split.keys()
         whole.update(p for pair in split.values() for p in pair if p not in self._seen)
