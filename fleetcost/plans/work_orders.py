@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost import STORAGE_LAYOUT
-from fleetcost.operators import labels, mileage, reports, work_orders
+from fleetcost.operators import labels, mileage, planning, reports, work_orders
 from fleetcost.operators.prepare import prepare_work_orders as prepare
 from fleetcost.sources.snapshots import publish, read_current
 from fleetcost.sources.tables import Tables, inputs_version
@@ -194,3 +194,14 @@ def approx_distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct buses per subsystem."""
     t = Tables(spark, data_dir)
     return reports.approx_distinct_units(t.work_orders, t.keyword_rules)
+
+
+def time_to_next_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buses run until the same subsystem needs work again."""
+    t = Tables(spark, data_dir)
+    return planning.time_to_next_repair(planning.repair_days(t.work_orders, t.keyword_rules))
+
+
+def forecast_fleet_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost of each subsystem over the next 12 months, with the last 12 forecast as a check."""
+    return planning.fleet_budget(monthly_cost_history(spark, data_dir))
