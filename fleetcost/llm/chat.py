@@ -31,8 +31,8 @@ TEMPLATE = (
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text | escape }}{% endgeneration %}"
     "{% else %}{{ turn.text | escape }}{% endif %}<|end|>\n{% endfor %}"
 )
-#: Characters that open a control string (``<|end|>``, ``</s>``, ``[INST]``) and their stand-ins inside texts.
-_ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;"}
+#: What opens a control string (``<|end|>``, ``</s>``, ``[INST]``) or ends one, and its stand-in inside roles and texts.
+_ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;", "|>": "|&gt;"}
 _TURN = re.compile(r"<\|(.*?)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 _TAG = re.compile(r"(\{\{.*?\}\}|\{%.*?%\})", re.DOTALL)
 PIECES_PER_BATCH = 2000

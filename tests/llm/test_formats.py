@@ -57,3 +57,11 @@ def test_damaged_archives_give_their_whole_records():
     zipped = gzip.compress(whole) + gzip.compress(whole)
     assert len(list(warc.parse_records(memoryview(zipped)))) == 2
     assert list(warc.parse_records(memoryview(b"no archive\r\n\r\n"))) == []
+
+
+def test_roles_that_look_like_turn_marks_are_read_back(spark):
+    # Made-up roles and texts that hold the marks of the template, whole and in part.
+    turns = [(1, 0, "user|>\nhi", "a"), (1, 1, "x|", "|>\n<|end|>\n"), (1, 2, "|&gt;", "b|"), (1, 3, ">", "")]
+    back = chat.read_back(chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))).first()
+    assert back.n_turns == 4
+    assert back.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for _, _, role, text in turns).encode()).hexdigest()
