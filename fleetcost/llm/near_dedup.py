@@ -12,6 +12,8 @@ that those comparisons leave open are few, and are settled afterwards.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from fleetcost.sources.snapshots import cut_lineage
 
 BIN_BITS = 7
 BAND_ROWS = 4
+#: Bits of the parity map by which most pairs are ruled out without their texts.
+PARITY_BITS = 1024
 _BINS = 1 << BIN_BITS
 _PROBES = np.random.default_rng(23).integers(0, _BINS, (_BINS, 64 * _BINS))
 _ROW = np.random.default_rng(29).integers(1, 1 << 63, (BAND_ROWS, 1), dtype=np.uint64) | np.uint64(1)
@@ -60,20 +64,28 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return np.append(bands, mix(bands[::2] * _ROW[0] + bands[1::2])).view(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS`` places, as 64-bit words.
+
+    Shingles that two sets share cancel out, so their maps never differ in more
+    places than the sets differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def fingerprints(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id``, ``n_shingles``, ``digest`` of the whole set, and the ``bands`` of each text."""
+    """``id``, ``n_shingles``, ``digest`` of the whole set, and the ``bands`` and parity ``map`` of each text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1))
             place = np.random.default_rng(31).integers(1, 1 << 63, 2, dtype=np.uint64) | np.uint64(1)
             digests = [np.array([mix(s * c).sum(dtype=np.uint64) for c in place]).tobytes() if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["id", "n_shingles", "digest", "bands"],
-            )
+            bands, maps = (pa.array([of(s) if len(s) else None for s in sets], pa.list_(pa.int64())) for of in (band_keys, parity_map))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), bands, maps], ["id", "n_shingles", "digest", "bands", "map"])
 
-    return documents.select(F.col(id_column).cast("long").alias("id"), text_column).mapInArrow(scan, "id long, n_shingles long, digest binary, bands array<long>")
+    return documents.select(F.col(id_column).cast("long").alias("id"), text_column).mapInArrow(scan, "id long, n_shingles long, digest binary, bands array<long>, map array<long>")
 
 
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -105,7 +117,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     """
     prints = cut_lineage(fingerprints(documents, id_column, text_column))
     # Equal sets are one node from here on, however many copies there are.
-    nodes = cut_lineage(prints.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"), F.first("n_shingles").alias("size")))
+    nodes = cut_lineage(prints.filter("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("node"), F.min_by("bands", "id").alias("bands"), F.min_by("map", "id").alias("map"), F.first("n_shingles").alias("size")))
     members = nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
     centres = cut_lineage(members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1").select("bucket", "centre"))
     held = cut_lineage(members.join(centres, "bucket").filter("centre <> node"))
@@ -117,7 +129,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     groups = cut_lineage(connected_components(compared.filter(linked)))
     # Texts that share a long key share both of its bands, so the bands hold every pair.
-    rest = cut_lineage(open_pairs(held.filter(F.col("band") < _BINS // BAND_ROWS), compared, groups, percent))
+    rest = cut_lineage(open_pairs(held.filter(F.col("band") < _BINS // BAND_ROWS), compared, groups, nodes.select("node", "map"), percent))
     if not rest.isEmpty():
         groups = connected_components(compared.filter(linked).union(compare(rest, texts).filter(linked)))
     classes = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -126,22 +138,26 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     return prints.select("id", "n_shingles", "digest").join(classes, "digest", "left").select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that may be linked although the links to its centre did not join them.
 
     Jaccard distance is a metric, so two texts whose distances to the centre
     differ by more than the allowed distance cannot be linked, and neither can
-    texts whose sizes differ too much. Only members outside the centre's
-    component start a pair.
+    texts whose sizes or parity maps differ too much. Only members outside the
+    centre's component start a pair.
     """
     known = compared.select(F.col("a").alias("centre"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("joint")).alias("far"))
     placed = held.join(known, ["centre", "node"]).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.join(groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_component")), "centre", "left")
     placed = cut_lineage(placed.withColumn("outside", F.col("component") != F.coalesce("centre_component", "centre")))
+    started = placed.filter("outside").select("bucket").distinct()
+    placed = cut_lineage(placed.join(started, "bucket", "left_semi").join(maps, "node"))
     room = 1 - percent / 100 + 1e-9
     x, y = placed.filter("outside").alias("x"), placed.alias("y")
     near = F.abs(F.col("x.far") - F.col("y.far")) <= room
     sizes = F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent
+    differing = reduce(add, [F.bit_count(F.col("x.map")[k].bitwiseXOR(F.col("y.map")[k])) for k in range(PARITY_BITS // 64)])
+    alike = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
     once = ~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & near & sizes & once)
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & near & sizes & once & alike)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()

@@ -250,3 +250,13 @@ def test_quality_separates_marked_up_texts(spark, documents):
     odd = quality.with_statistics(documents).select(quality.quality_score("statistics", trees).alias("score")).collect()
     assert len(odd) == len(TEXTS) and all(0 <= r["score"] <= 1 for r in odd)
     assert quality.fit_quality(measured.filter("false").selectExpr("statistics", "0 AS label")).score(np.zeros((1, len(quality.STATISTICS))))[0] == pytest.approx(0.5)
+
+
+def test_parity_maps_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 30, 300, 5000):
+        left = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for kept in (0, size // 2, size - 1, size):
+            right = np.append(left[:kept], rng.integers(0, 1 << 63, size // 3, dtype=np.uint64))
+            maps = [near_dedup.parity_map(np.unique(s)).view(np.uint64) for s in (left, right)]
+            assert np.bitwise_count(maps[0] ^ maps[1]).sum() <= len(np.setxor1d(left, right))
