@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,23 @@ def test_large_series_are_fitted_by_the_distributed_learner(spark):
     assert report[("Small", "boosted")].test_rows == 3
 
 
+def test_large_series_are_fitted_side_by_side(spark, monkeypatch):
+    from fleetcost.learners.trees import Ensemble
+    from fleetcost.operators import features, models
+
+    both = threading.Barrier(2)
+
+    def fit(*args, **settings):
+        both.wait(timeout=60)
+        return Ensemble("boosted", [])
+
+    monkeypatch.setattr(models.large_trees, "fit_boosted", fit)
+    feats = features.build_features(_series_rows(spark, {"Big": 30, "Bigger": 40}))
+    std = features.standardized_features(features.train_test_split(feats))
+    fitted = models.fit_tree_models(std, features.training_plan(feats), ["boosted"], large_rows=20)
+    assert sorted((r.subsystem, r.status, r.train_rows) for r in fitted.collect()) == [("Big", "ok", 24), ("Bigger", "ok", 32)]
+
+
 def test_large_sequence_series_are_fitted_data_parallel(spark):
     from fleetcost.operators import features, models
 
