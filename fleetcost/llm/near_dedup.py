@@ -129,7 +129,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     linked = F.col("shared") * 100 >= F.col("joint") * percent
     groups = cut_lineage(connected_components(compared.filter(linked)))
     # Texts that share a long key share both of its bands, so the bands hold every pair.
-    rest = cut_lineage(open_pairs(held.filter(F.col("band") < _BINS // BAND_ROWS), compared, groups, nodes.select("node", "map"), percent))
+    rest = cut_lineage(open_pairs(held.filter(F.col("band") < _BINS // BAND_ROWS), compared, groups, nodes.select("node", "map", "bands"), percent).distinct())
     if not rest.isEmpty():
         groups = connected_components(compared.filter(linked).union(compare(rest, texts).filter(linked)))
     classes = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -138,20 +138,22 @@ def near_duplicates(documents: DataFrame, percent: int = 75, id_column: str = "d
     return prints.select("id", "n_shingles", "digest").join(classes, "digest", "left").select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
 
-def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that may be linked although the links to its centre did not join them.
 
     Jaccard distance is a metric, so two texts whose distances to the centre
     differ by more than the allowed distance cannot be linked, and neither can
     texts whose sizes or parity maps differ too much. Only members outside the
-    centre's component start a pair.
+    centre's component start a pair. Very similar texts share most of their
+    buckets, and every bucket would settle a pair alike, so only the first one
+    that two texts share names it.
     """
     known = compared.select(F.col("a").alias("centre"), F.col("b").alias("node"), (1 - F.col("shared") / F.col("joint")).alias("far"))
     placed = held.join(known, ["centre", "node"]).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = placed.join(groups.select(F.col("node").alias("centre"), F.col("component").alias("centre_component")), "centre", "left")
     placed = cut_lineage(placed.withColumn("outside", F.col("component") != F.coalesce("centre_component", "centre")))
     started = placed.filter("outside").select("bucket").distinct()
-    placed = cut_lineage(placed.join(started, "bucket", "left_semi").join(maps, "node"))
+    placed = cut_lineage(placed.join(started, "bucket", "left_semi").join(prints, "node").withColumn("earlier", F.slice("bands", F.lit(1), F.col("band"))).drop("bands"))
     room = 1 - percent / 100 + 1e-9
     x, y = placed.filter("outside").alias("x"), placed.alias("y")
     near = F.abs(F.col("x.far") - F.col("y.far")) <= room
@@ -159,5 +161,6 @@ def open_pairs(held: DataFrame, compared: DataFrame, groups: DataFrame, maps: Da
     differing = reduce(add, [F.bit_count(F.col("x.map")[k].bitwiseXOR(F.col("y.map")[k])) for k in range(PARITY_BITS // 64)])
     alike = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
     once = ~F.col("y.outside") | (F.col("x.node") < F.col("y.node"))
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & near & sizes & once & alike)
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    first = ~F.arrays_overlap("x.earlier", "y.earlier")
+    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & near & sizes & once & alike & first)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))

@@ -123,6 +123,21 @@ def test_links_between_texts_that_share_a_common_passage_are_found(spark):
     assert 60 < len(set(label)) < 120 and [rows[k]["component_id"] for k in range(len(texts))] == label
 
 
+def test_open_pairs_are_named_once_by_the_first_bucket_they_share(spark):
+    bands = {2: [10, 11], 3: [10, 11], 4: [20, 21], 5: [20, 21]}
+    held = [(node, 100, band, bucket, 1 - band) for node, buckets in bands.items() for band, bucket in enumerate(buckets)]
+    # Texts 2 and 3 lie too far apart, which only the distances to the first bucket's centre show.
+    compared = [(centre, node, 10 if (centre, node) == (1, 3) else 70, 100) for centre in (0, 1) for node in bands]
+    pairs = near_dedup.open_pairs(
+        spark.createDataFrame(held, "node long, size long, band int, bucket long, centre long"),
+        spark.createDataFrame(compared, "a long, b long, shared long, joint long"),
+        spark.createDataFrame([], "node long, component long"),
+        spark.createDataFrame([(node, [0] * 16, buckets) for node, buckets in bands.items()], "node long, map array<long>, bands array<long>"),
+        75,
+    )
+    assert [tuple(r) for r in pairs.collect()] == [(4, 5)]
+
+
 def test_signature_agreement_estimates_similarity():
     a, b = _prose(1000, 1), _prose(1000, 1)[: -1500] + _prose(250, 8)
     x, y = shingle_sets(pa.array([a, b]))
