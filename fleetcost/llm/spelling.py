@@ -156,23 +156,26 @@ def spelling_variants(counts: DataFrame) -> DataFrame:
     point order, if it occurs at least twice as often as the word; otherwise
     it is null and the word is its own ``root``. ``form_n`` are the form's
     occurrences. Empty and null words are left out.
+
+    All joins are by merging: every side grows with the vocabulary, and Spark
+    would build a broadcast side of up to ten times its file size in the driver.
     """
     chosen = counts.filter(F.length("word") > 0).select("word", "n", F.monotonically_increasing_id().alias("id"))
     with scratch_table(chosen) as vocabulary:
         words, common = vocabulary.count(), _common_letters(vocabulary)
         near = vocabulary.select(F.col("id").alias("other"), F.col("word").alias("other_word"), F.col("n").alias("other_n"))
-        reduced = _keyed(vocabulary, _own_keys, words, common).withColumnRenamed("id", "other").join(near, "other")
-        candidates = _keyed(vocabulary, _neighbour_keys, words, common).join(reduced, "key").filter("id <> other").select("id", "other_word", "other_n")
-        pairs = vocabulary.join(candidates, "id").filter(F.levenshtein("word", "other_word", 1) == 1)
+        reduced = _keyed(vocabulary, _own_keys, words, common).withColumnRenamed("id", "other").join(near.hint("merge"), "other")
+        candidates = _keyed(vocabulary, _neighbour_keys, words, common).join(reduced.hint("merge"), "key").filter("id <> other").select("id", "other_word", "other_n")
+        pairs = vocabulary.hint("merge").join(candidates, "id").filter(F.levenshtein("word", "other_word", 1) == 1)
         best = pairs.groupBy("id").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("rank"), F.col("other_word").alias("form"))).alias("best"))
         usual = F.when(-F.col("best.rank") >= 2 * F.col("n"), F.col("best"))
         found = cut_lineage(
-            vocabulary.join(best, "id", "left").select(
+            vocabulary.join(best.hint("merge"), "id", "left").select(
                 "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), usual["form"].alias("form"), (-usual["rank"]).alias("form_n")
             )
         )
     roots = _ends(found.filter("form is not null").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _ends(links: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def _ends(links: DataFrame) -> DataFrame:
     """
     links = cut_lineage(links)
     while True:
-        onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = links.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if links.join(onward, "root", "left_semi").isEmpty():
             return links
         links = cut_lineage(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")))

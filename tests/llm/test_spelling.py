@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 
+from fleetcost.llm import spelling
 from fleetcost.llm.spelling import count_words, letter_runs, lower_ascii, spelling_variants, symbols
+from fleetcost.sources.snapshots import cut_lineage
 
 
 def near(a: str, b: str) -> bool:
@@ -61,3 +63,17 @@ def test_symbols_give_enough_reduced_words():
         for length in range(1, 40):
             count = symbols(length, words)
             assert count**length >= words and (count == 2 or (count - 1) ** length < words)
+
+
+def test_no_part_of_the_vocabulary_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def written(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(spelling, "cut_lineage", written)
+    counts = [("letter", 40), ("leter", 9), ("lette", 3), ("unrelated", 5)]
+    found = spelling_variants(spark.createDataFrame(counts, "word string, n long"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) >= 3 and not any("Broadcast" in p for p in plans)
