@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ LENGTH = 50
 _HALF = LENGTH // 2
 #: One position in 32 begins a segment.
 _SEGMENT_BITS = 5
+#: Positions whose buckets are made at a time, few enough for the arrays to stay in a processor's cache.
+_STRETCH = 1 << 15
+#: Names are compared in so many slices, one after another, and only one slice's shuffle files are on disk.
+_SLICES = 4
 _BYTES = np.random.default_rng(41).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -46,7 +51,18 @@ def refine(buckets: np.ndarray, offset: int) -> np.ndarray:
 
 
 def position_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every position, the name of the bucket of its next 50 bytes, and that string's representative."""
+    """For every position, the name of the bucket of its next 50 bytes, and that string's representative.
+
+    Each stretch is read with the 49 bytes after it, which is all that its buckets depend on.
+    """
+    strings, least = np.empty(len(data), np.uint64), np.empty(len(data), np.uint64)
+    for lo in range(0, len(data), _STRETCH):
+        hi = min(lo + _STRETCH, len(data))
+        strings[lo:hi], least[lo:hi] = (found[: hi - lo] for found in _stretch_buckets(data[lo : hi + LENGTH - 1]))
+    return strings, least
+
+
+def _stretch_buckets(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     half, length = _BYTES[data], 1
     while length < _HALF:
         offset = min(length, _HALF - length)
@@ -129,9 +145,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _held_earlier(found: DataFrame, name: str, collected: Column) -> DataFrame:
     """Per ``id``, what ``collected`` gathers over the rows of ``found`` whose ``name`` also occurs under a smaller ``id``."""
-    ids = found.groupBy(name).agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    with scratch_table(ids.filter("low < high").select(name, "low")) as first:
-        return cut_lineage(found.join(first, name).filter("low < id").groupBy("id").agg(collected))
+    with ExitStack() as until_gathered:
+        repeated = []
+        for k in range(_SLICES):
+            part = found.filter(F.pmod(name, F.lit(_SLICES)) == k)
+            ids = part.groupBy(name).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+            with scratch_table(ids.filter("low < high").select(name, "low")) as first:
+                repeated.append(until_gathered.enter_context(scratch_table(part.join(first, name).filter("low < id").drop(name, "low"))))
+        return cut_lineage(reduce(DataFrame.unionByName, repeated).groupBy("id").agg(collected))
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

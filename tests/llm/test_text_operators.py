@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetcost.llm import decontamination, exact_dedup, language, near_dedup, packing, quality, substring_dedup, token_counts
+from fleetcost.llm.scratch import scratch_table
 from fleetcost.llm.words import shingle_sets
 from fleetcost.session import run_folder
 
@@ -157,6 +159,24 @@ def test_repeated_strings_equal_a_direct_search(documents, nothing):
     assert substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_strings_are_compared_a_slice_at_a_time(spark, monkeypatch):
+    slices = []
+
+    @contextmanager
+    def watched(df):
+        with scratch_table(df) as table:
+            if "low" in table.columns:
+                slices.append({r[0] % 4 for r in table.collect()})
+            yield table
+
+    monkeypatch.setattr(substring_dedup, "scratch_table", watched)
+    start, shared, end = _prose(30, 21), _prose(900, 22), _prose(30, 23)
+    documents = spark.createDataFrame([(1, shared), (2, start + "#" + shared[7:-7] + "#" + end)], "doc_id long, text string")
+    rows = _rows(substring_dedup.remove_repeats(documents))
+    assert bytes(rows[2]["kept"]).decode() == start + "##" + end
+    assert set.union(*slices) == {0, 1, 2, 3} and all(len(found) <= 1 for found in slices)
+
+
 def test_packing_places_every_token_once(documents, nothing):
     cut = packing.token_pieces(documents, _tokenizer("word_bpe_49k.json"), capacity=256)
     placed = packing.pack(cut, capacity=256).toPandas().sort_values(["sequence_id", "offset"])
