@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from fleetcost.operators import features, history
+from fleetcost.operators.work_orders import current_versions
 from fleetcost.plans import work_orders as jobs
 from fleetcost.sources.tables import read_table
 
@@ -39,3 +40,8 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_keyword_labels_do_not_shuffle_rules_against_rows(spark, small_dir):
     plan = _plan(jobs.keyword_classify(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_newest_versions_are_sorted_only_after_the_shuffle(spark, small_dir):
+    plan = _plan(current_versions(read_table(spark, small_dir, "work_orders")))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1], plan
