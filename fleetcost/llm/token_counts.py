@@ -30,7 +30,7 @@ _WORD_AND_MARKS = re.compile(f"([{_SPACE}]*[^\\W\\d_]*[A-Za-zÀ-ÖØ-öø-ÿ])([
 #: Characters that str.split() takes for white space, but tokenizer patterns do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 LONG_TEXT = 1 << 20
-BATCH_BYTES = 1 << 18
+BATCH_BYTES = 1 << 16
 #: Segments remembered per worker, about 200 MB; a full memory is emptied, which changes no result.
 REMEMBERED = 800_000
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 
 from fleetcost.functions.hashing import mix
 
-PIECE = 1 << 20
+#: Bytes hashed at a time. A worker holds several arrays of eight bytes for each of them, and keeps the longest.
+PIECE = 1 << 18
 SHINGLE_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

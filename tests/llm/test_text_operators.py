@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from contextlib import contextmanager
 
 import numpy as np
@@ -147,6 +148,18 @@ def test_signature_agreement_estimates_similarity():
     assert abs((near_dedup.signature(x) == near_dedup.signature(y)).mean() - true) < 0.15
 
 
+def test_hashing_long_columns_takes_little_memory():
+    texts = pa.array(["some words that come again " * 40] * 5000)
+    tracemalloc.start()
+    try:
+        sets = shingle_sets(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sets) == 5000 and {len(s) for s in sets} == {5}
+    assert peak < 50e6
+
+
 def test_repeated_strings_equal_a_direct_search(documents, nothing):
     rows, seen = _rows(substring_dedup.remove_repeats(documents)), set()
     for k, text in enumerate(TEXTS):
