@@ -143,6 +143,23 @@ def test_large_series_are_fitted_side_by_side(spark, monkeypatch):
     assert sorted((r.subsystem, r.status, r.train_rows) for r in fitted.collect()) == [("Big", "ok", 24), ("Bigger", "ok", 32)]
 
 
+def test_rows_of_a_large_series_are_dealt_over_all_workers(spark, monkeypatch):
+    from fleetcost.learners.trees import Ensemble
+    from fleetcost.operators import features, models
+
+    tasks = []
+
+    def fit(series, *args, **settings):
+        tasks.extend(r["count"] for r in series.groupBy(F.spark_partition_id()).count().collect())
+        return Ensemble("forest", [])
+
+    monkeypatch.setattr(models.large_trees, "fit_forest", fit)
+    feats = features.build_features(_series_rows(spark, {"Big": 200}))
+    std = features.standardized_features(features.train_test_split(feats))
+    models.fit_tree_models(std, features.training_plan(feats), ["forest"], large_rows=20)
+    assert sum(tasks) == 160 and max(tasks) < 80
+
+
 def test_large_sequence_series_are_fitted_data_parallel(spark):
     from fleetcost.operators import features, models
 
